@@ -16,3 +16,16 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def checkpoint_with_counts(df: DataFrame, counts: dict) -> tuple[DataFrame, dict]:
+    """Checkpoint ``df`` and, in the same pass, count the rows matching each
+    named condition of ``counts`` (a dict of name -> boolean Column)."""
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    observation = Observation()
+    observed = df.observe(observation, *[F.count_if(cond).alias(name) for name, cond in counts.items()])
+    materialized = reliable_checkpoint(observed)
+    values = observation.get
+    return materialized, {name: int(values.get(name) or 0) for name in counts}

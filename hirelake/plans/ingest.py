@@ -16,7 +16,7 @@ from hirelake.functions.dates import MISSING_OPEN_DATE, ntz, parse_timestamp, wh
 from hirelake.functions.text import clean_job_id, na_to_null, python_title
 from hirelake.operators.dedup import keep_first
 from hirelake.operators.joins import bounded_broadcast
-from hirelake.operators.lineage import reliable_checkpoint
+from hirelake.operators.lineage import checkpoint_with_counts, reliable_checkpoint
 from hirelake.schemas import BRONZE, BRONZE_TEXT_COLUMNS, CURRENT_JOBS, conform
 from hirelake.sources.feed import is_valid, job_elements, parse_payloads
 
@@ -70,16 +70,18 @@ def current_jobs(payloads: DataFrame, boards: DataFrame, params: RunParams = Run
     """Flatten each board's current listing into one row per listed job.
 
     Validity is decided from one parse of every body, reduced to one small row
-    per payload and checkpointed. Only the chosen payloads, one per board, are
-    parsed again and exploded. Elements repeated within a payload stay.
+    per payload and checkpointed. Only the chosen payloads (one per board, with
+    any repeated landings) are parsed again and exploded. Elements repeated within a payload stay.
     Includes ``board_id`` beside the contract columns.
     """
-    validity = reliable_checkpoint(payload_validity(payloads))
-    chosen = reliable_checkpoint(current_payloads(validity, params.at))
-    n_chosen = chosen.count()
-    chosen_ids = bounded_broadcast(chosen.select("payload_id"), n_chosen, params.max_broadcast_rows)
-    listed = parse_payloads(payloads.join(chosen_ids, "payload_id", "left_semi"))
-    elements = job_elements(listed)
+    validity, seen = checkpoint_with_counts(payload_validity(payloads), {"valid": is_valid()})
+    chosen = current_payloads(validity, params.at)
+    # At most one payload per board is chosen, and never more than are valid.
+    chosen_ids = bounded_broadcast(chosen.select("payload_id"), seen["valid"], params.max_broadcast_rows)
+    # Checkpointing the few chosen rows keeps the optimizer from pushing the
+    # parse-based filters of the explode below the join onto every payload.
+    listed = reliable_checkpoint(payloads.join(chosen_ids, "payload_id", "left_semi"))
+    elements = job_elements(parse_payloads(listed))
     n_boards = boards.count()
     return flatten_jobs(elements, boards, params.at, n_boards, params.max_broadcast_rows)
 

@@ -11,9 +11,9 @@ from hirelake.config import RunParams
 from hirelake.functions.dates import date_key, ntz, whole_days
 from hirelake.functions.text import sql_initcap
 from hirelake.operators.calendar import calendar_attributes, date_spine
-from hirelake.operators.ids import sequential_ids
+from hirelake.operators.ids import sequential_ids_by
 from hirelake.operators.joins import bounded_broadcast
-from hirelake.operators.lineage import reliable_checkpoint
+from hirelake.operators.lineage import checkpoint_with_counts, reliable_checkpoint
 from hirelake.schemas import DIM_DATE, FACT, conform
 
 # Silver column behind each name dimension, with the dimension's id and name columns.
@@ -42,21 +42,33 @@ class NameDimension:
     name_col: str
 
 
-def name_dimension(
-    silver: DataFrame, source_col: str, id_col: str, name_col: str, max_broadcast_rows: int = 1_000_000
-) -> NameDimension:
-    """Distinct normalised names (spaces trimmed, INITCAP over letter and digit
-    runs) numbered 1..n in binary name order; NULL names are left out."""
-    raw = reliable_checkpoint(
-        silver.where(F.col(source_col).isNotNull()).select(F.col(source_col).alias("raw")).distinct()
+def name_dimensions(
+    silver: DataFrame, specs: dict[str, tuple[str, str, str]] = NAME_DIMENSIONS, max_broadcast_rows: int = 1_000_000
+) -> dict[str, NameDimension]:
+    """Build every name dimension in one pass over silver.
+
+    Each dimension holds the distinct normalised names (spaces trimmed,
+    INITCAP over letter and digit runs) of its silver column, numbered 1..n in
+    binary name order; NULL names are left out. The distinct raw values of
+    all columns are collected once and checkpointed. They are normalised once
+    per value and numbered together, grouped by dimension, so the whole
+    family costs two small checkpoints whatever the number of dimensions.
+    """
+    values = F.array(*[F.struct(F.lit(k).alias("field"), F.col(src).alias("raw")) for k, (src, _, _) in specs.items()])
+    raw, raw_counts = checkpoint_with_counts(
+        silver.select(F.explode(values).alias("v")).select("v.*").where(F.col("raw").isNotNull()).distinct(),
+        {key: F.col("field") == key for key in specs},
     )
-    n_raw = raw.count()
-    normalized = raw.select("raw", sql_initcap("raw").alias(name_col))
-    names = normalized.select(name_col).distinct()
-    table, n_rows = sequential_ids(names, name_col, id_col)
-    table = table.select(id_col, name_col)
-    mapping = normalized.join(bounded_broadcast(table, n_rows, max_broadcast_rows), name_col).select("raw", id_col)
-    return NameDimension(table, n_rows, mapping, n_raw, id_col, name_col)
+    normalized = raw.withColumn("name", sql_initcap("raw"))
+    numbered, totals = sequential_ids_by(normalized.select("field", "name").distinct(), "field", "name", "id")
+    n_names = sum(totals.values())
+    lookup = normalized.join(bounded_broadcast(numbered, n_names, max_broadcast_rows), ["field", "name"])
+    dims = {}
+    for key, (_, id_col, name_col) in specs.items():
+        table = numbered.where(F.col("field") == key).select(F.col("id").alias(id_col), F.col("name").alias(name_col))
+        mapping = lookup.where(F.col("field") == key).select("raw", F.col("id").alias(id_col))
+        dims[key] = NameDimension(table, totals.get(key, 0), mapping, raw_counts.get(key, 0), id_col, name_col)
+    return dims
 
 
 def calendar_bounds(silver: DataFrame, params: RunParams = RunParams()) -> DataFrame:
@@ -151,10 +163,7 @@ class Star:
 def build_star(silver: DataFrame, params: RunParams = RunParams(), normalize_all_keys: bool = False) -> Star:
     """Checkpoint silver once, then derive every dimension and the fact from it."""
     silver = reliable_checkpoint(silver)
-    dims = {
-        key: name_dimension(silver, *spec, max_broadcast_rows=params.max_broadcast_rows)
-        for key, spec in NAME_DIMENSIONS.items()
-    }
+    dims = name_dimensions(silver, NAME_DIMENSIONS, params.max_broadcast_rows)
     dim_date = calendar_dimension(silver, params)
     fact = build_fact(silver, dims, params, normalize_all_keys)
     return Star(silver, dims, dim_date, fact, params)

@@ -228,3 +228,12 @@ SELECT e.payload_id, e.board_id, e.fetched_at, e.position,
        list_contains(json_keys(e.element), 'company_name') AS has_company_key,
        json_extract_string(e.element, '$.company_name') AS company_name
 FROM feed_elements e"""
+
+BUILD_WAREHOUSE_SQL = CORE_CTES + """SELECT 'bronze.jobs_raw' AS table_name, count(*) AS row_count FROM bronze
+UNION ALL SELECT 'silver.jobs_silver', count(*) FROM silver
+UNION ALL SELECT 'gold.dim_company', count(*) FROM dim_company
+UNION ALL SELECT 'gold.dim_department', count(*) FROM dim_department
+UNION ALL SELECT 'gold.dim_location', count(*) FROM dim_location
+UNION ALL SELECT 'gold.dim_title', count(*) FROM dim_title
+UNION ALL SELECT 'gold.dim_date', count(*) FROM dim_date
+UNION ALL SELECT 'gold.fact_jobs', count(*) FROM fact_jobs"""

@@ -88,7 +88,7 @@ def job_elements(parsed: DataFrame, keep: tuple[str, ...] = ("board_id", "fetche
     Columns: ``payload_id``, ``keep`` columns, ``position`` (0-based), the
     declared job fields and ``has_company_key``.
     """
-    exploded = parsed.where(F.col("jobs").isNotNull()).select(
+    exploded = parsed.select(
         "payload_id", *keep, F.posexplode("jobs").alias("position", "element")
     )
     typed = exploded.select("payload_id", *keep, F.col("position").cast("int").alias("position"), *job_fields(F.col("element")))

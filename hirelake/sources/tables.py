@@ -17,9 +17,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A landed file with a single row group is read by one task; parsing large
+    JSON bodies or title-casing text in that one task would leave the other
+    cores idle. Inputs with enough splits, as at scale, pass through untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_feed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed API responses with wall-clock (UTC) timestamps."""
-    df = read_table(spark, data_dir, "feed_payloads")
+    df = spread(read_table(spark, data_dir, "feed_payloads"))
     return df.select(
         "payload_id",
         "board_id",

@@ -23,6 +23,7 @@ CASES = [
     ("dim_date", W.dim_date, S.DIM_DATE_SQL),
     ("fact_jobs", W.fact_jobs, S.FACT_JOBS_SQL),
     ("date_bounds", W.date_bounds, S.DATE_BOUNDS_SQL),
+    ("build_warehouse", W.build_warehouse, S.BUILD_WAREHOUSE_SQL),
 ]
 
 
