@@ -8,7 +8,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.config import RunParams
@@ -40,7 +40,9 @@ def current_payloads(validity: DataFrame, at) -> DataFrame:
     )
 
 
-def flatten_jobs(elements: DataFrame, boards: DataFrame, at, n_boards: int, max_rows: int) -> DataFrame:
+def flatten_jobs(
+    elements: DataFrame, boards: DataFrame, at, n_boards: int, max_rows: int, ingested_at: Column | None = None
+) -> DataFrame:
     """Job elements to bronze-shaped columns.
 
     The company default of the board applies only when the job object has no
@@ -59,10 +61,11 @@ def flatten_jobs(elements: DataFrame, boards: DataFrame, at, n_boards: int, max_
         F.when(F.col("has_company_key"), F.col("company_name")).otherwise(F.col("default_company")).alias("company_name"),
         parse_timestamp("first_published").alias("open_date"),
         F.lit(None).cast("timestamp_ntz").alias("close_date"),
-        ntz(at).alias("ingested_at"),
+        (ntz(at) if ingested_at is None else ingested_at).alias("ingested_at"),
         F.col("payload_id").cast("long").alias("payload_id"),
         F.col("position").cast("int").alias("position"),
         "board_id",
+        "fetched_at",
     )
 
 
