@@ -19,7 +19,7 @@ from hirelake.schemas import BRONZE, CLEAN_HISTORY, CURRENT_JOBS, DIM_DATE, FACT
 from hirelake.sources.feed import job_elements, parse_payloads
 from hirelake.sources.history import history_scan as scan_history_rows
 from hirelake.sources.store import materialize_table
-from hirelake.sources.tables import read_feed_payloads, read_job_boards, read_table
+from hirelake.sources.tables import read_feed_payloads, read_job_boards, read_table, spread
 
 DEFAULT = RunParams()
 
@@ -27,7 +27,7 @@ DEFAULT = RunParams()
 def history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history export in file order, NA text as NULL, all fields as text."""
     prepare_session(spark)
-    return scan_history_rows(read_table(spark, data_dir, "history_rows"))
+    return scan_history_rows(spread(read_table(spark, data_dir, "history_rows")))
 
 
 def clean_history(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
