@@ -31,3 +31,16 @@ def latest_by(df: DataFrame, key: str, order_cols: Sequence[str], extra_aggs: Se
     agg = df.where(F.col(key).isNotNull()).groupBy(key).agg(best.alias("__best"), *extra_aggs)
     extra_names = [a for a in agg.columns if a not in (key, "__best")]
     return agg.select(*[F.col(f"__best.__row.{c}").alias(c) for c in cols], *extra_names)
+
+
+def merge_by_priority(sources: Sequence[DataFrame], key: str, order: Sequence[str]) -> DataFrame:
+    """Stack ``sources`` by column name and keep one row per ``key``: the row
+    of the earliest source, then the lowest ``order`` values within it. A
+    winning row is taken whole. NULL keys form one group. Columns missing
+    from a source are filled with NULL.
+    """
+    stacked = None
+    for rank, df in enumerate(sources):
+        tagged = df.withColumn("__src", F.lit(rank))
+        stacked = tagged if stacked is None else stacked.unionByName(tagged, allowMissingColumns=True)
+    return keep_first(stacked, [key], ["__src", *order]).drop("__src")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hirelake.config import RunParams
 from hirelake.functions.dates import MISSING_OPEN_DATE, ntz, parse_timestamp, whole_days
 from hirelake.functions.text import clean_job_id, na_to_null, python_title
-from hirelake.operators.dedup import keep_first
+from hirelake.operators.dedup import keep_first, merge_by_priority
 from hirelake.operators.joins import bounded_broadcast
 from hirelake.operators.lineage import checkpoint_with_counts, reliable_checkpoint
 from hirelake.schemas import BRONZE, BRONZE_TEXT_COLUMNS, CURRENT_JOBS, conform
@@ -137,17 +137,15 @@ def merge_bronze(current: DataFrame, cleaned: DataFrame) -> DataFrame:
         "job_id",
         F.col("internal_job_id").cast("string").alias("internal_job_id"),
         *BRONZE.fieldNames()[2:],
-        F.lit(0).alias("__src"),
         F.col("position").cast("long").alias("__o1"),
         F.col("payload_id").cast("long").alias("__o2"),
     )
     history = cleaned.select(
         *BRONZE.fieldNames(),
-        F.lit(1).alias("__src"),
         F.col("line_no").cast("long").alias("__o1"),
         F.lit(0).cast("long").alias("__o2"),
     )
-    first = keep_first(feed.unionByName(history), ["job_id"], ["__src", "__o1", "__o2"])
+    first = merge_by_priority([feed, history], "job_id", ["__o1", "__o2"])
     cols = []
     for f in BRONZE.fields:
         c = F.col(f.name)

@@ -31,12 +31,21 @@ def csv_sink(df: DataFrame, path: str) -> None:
     )
 
 
-def csv_scan(spark: SparkSession, path: str, columns: list[str], na_values: tuple[str, ...] = ("",)) -> DataFrame:
+def csv_scan(
+    spark: SparkSession,
+    path: str,
+    columns: list[str],
+    na_values: tuple[str, ...] = ("",),
+    with_source_order: bool = False,
+) -> DataFrame:
     """Read header CSV files with every field as text.
 
     Fields are bound by name through the header, empty fields and the
     ``na_values`` tokens become NULL, and quoted line breaks are honoured
     (``multiLine``, so each file is read by one task; write many files).
+    With ``with_source_order`` a ``src_order`` column records file order as
+    (file path, split start, position within the split), so "first line"
+    rules can be applied after the rows have been shuffled.
     """
     schema = StructType([StructField(c, StringType(), True) for c in columns])
     df = (
@@ -50,4 +59,12 @@ def csv_scan(spark: SparkSession, path: str, columns: list[str], na_values: tupl
         .schema(schema)
         .csv(path)
     )
-    return df.select(*[F.when(~F.col(c).isin(*na_values), F.col(c)).alias(c) for c in columns])
+    cols = [F.when(~F.col(c).isin(*na_values), F.col(c)).alias(c) for c in columns]
+    if with_source_order:
+        order = F.struct(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("row"),
+        )
+        cols.append(order.alias("src_order"))
+    return df.select(*cols)

@@ -60,7 +60,8 @@ def body_length(body: Column | str = "body") -> Column:
 
 def _declared_field(v: Column, name: str, kind) -> Column:
     if isinstance(kind, StructType):
-        return F.struct(*[_declared_field(v, f"{name}.{f.name}", f.dataType).alias(f.name) for f in kind.fields])
+        # A missing or null object stays NULL; its fields are matched by name.
+        return _vget(v, f"$.{name}", kind.simpleString())
     if isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType):
         items = _vget(v, f"$.{name}", "array<variant>")
         return F.transform(

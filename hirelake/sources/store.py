@@ -43,6 +43,17 @@ def materialize_table(
     return spark.read.parquet(path)
 
 
+def table_scan(spark: SparkSession, table: str) -> DataFrame:
+    """Read a stored table of the catalog, such as ``silver.jobs_silver``."""
+    return spark.table(table)
+
+
+def materialize_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose a query as a session view; it is recomputed on every read."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Append rows to the Parquet table at ``path``, keeping duplicates."""
     df.write.mode("append").parquet(path)
