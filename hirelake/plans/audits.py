@@ -266,8 +266,10 @@ def _json_type(v) -> F.Column:
 def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Presence, nulls and JSON types of every top-level key of feed job objects."""
     prepare_session(spark)
-    parsed = parse_payloads(read_feed_payloads(spark, data_dir)).where(F.col("jobs").isNotNull())
-    elements = parsed.select("payload_id", F.posexplode("jobs").alias("position", "element"))
+    parsed = parse_payloads(read_feed_payloads(spark, data_dir))
+    elements = parsed.select("payload_id", F.posexplode_outer("jobs").alias("position", "element")).where(
+        F.col("position").isNotNull()
+    )
     keys = elements.select(
         "payload_id",
         "position",

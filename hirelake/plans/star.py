@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hirelake.config import RunParams
@@ -13,7 +13,7 @@ from hirelake.functions.text import sql_initcap
 from hirelake.operators.calendar import calendar_attributes, date_spine
 from hirelake.operators.ids import sequential_ids_by
 from hirelake.operators.joins import bounded_broadcast
-from hirelake.operators.lineage import checkpoint_with_counts, reliable_checkpoint
+from hirelake.operators.lineage import reliable_checkpoint
 from hirelake.schemas import DIM_DATE, FACT, conform
 
 # Silver column behind each name dimension, with the dimension's id and name columns.
@@ -50,17 +50,20 @@ def name_dimensions(
     Each dimension holds the distinct normalised names (spaces trimmed,
     INITCAP over letter and digit runs) of its silver column, numbered 1..n in
     binary name order; NULL names are left out. The distinct raw values of
-    all columns are collected once and checkpointed. They are normalised once
-    per value and numbered together, grouped by dimension, so the whole
-    family costs two small checkpoints whatever the number of dimensions.
+    all columns are normalised once per value and numbered together, grouped
+    by dimension, so the whole family costs one small checkpoint whatever the
+    number of dimensions.
     """
     values = F.array(*[F.struct(F.lit(k).alias("field"), F.col(src).alias("raw")) for k, (src, _, _) in specs.items()])
-    raw, raw_counts = checkpoint_with_counts(
-        silver.select(F.explode(values).alias("v")).select("v.*").where(F.col("raw").isNotNull()).distinct(),
-        {key: F.col("field") == key for key in specs},
-    )
+    raw = silver.select(F.explode(values).alias("v")).select("v.*").where(F.col("raw").isNotNull()).distinct()
+    # The distinct raw values per dimension are counted while the names are
+    # numbered, in the same Spark job.
+    observation = Observation()
+    counted = raw.observe(observation, *[F.count_if(F.col("field") == k).alias(k) for k in specs])
+    names = counted.select("field", sql_initcap("raw").alias("name")).distinct()
+    numbered, totals = sequential_ids_by(names, "field", "name", "id")
+    raw_counts = {k: int(v or 0) for k, v in observation.get.items()}
     normalized = raw.withColumn("name", sql_initcap("raw"))
-    numbered, totals = sequential_ids_by(normalized.select("field", "name").distinct(), "field", "name", "id")
     n_names = sum(totals.values())
     lookup = normalized.join(bounded_broadcast(numbered, n_names, max_broadcast_rows), ["field", "name"])
     dims = {}

@@ -89,9 +89,11 @@ def job_elements(parsed: DataFrame, keep: tuple[str, ...] = ("board_id", "fetche
     Columns: ``payload_id``, ``keep`` columns, ``position`` (0-based), the
     declared job fields and ``has_company_key``.
     """
+    # The outer form keeps the optimizer from inferring a size(jobs) > 0
+    # filter and pushing it, with a second JSON parse, below the projection.
     exploded = parsed.select(
-        "payload_id", *keep, F.posexplode("jobs").alias("position", "element")
-    )
+        "payload_id", *keep, F.posexplode_outer("jobs").alias("position", "element")
+    ).where(F.col("position").isNotNull())
     typed = exploded.select("payload_id", *keep, F.col("position").cast("int").alias("position"), *job_fields(F.col("element")))
     return typed.dropDuplicates(["payload_id", "position"])
 
