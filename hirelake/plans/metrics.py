@@ -44,6 +44,11 @@ def time_to_fill_by_company(spark: SparkSession, data_dir: str, params: RunParam
     return _measures_by(star(spark, data_dir, params), "company", "company_name")
 
 
+def time_to_fill_by_location(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """The fill measures per location name, NULL as its own group."""
+    return _measures_by(star(spark, data_dir, params), "location", "loc_name")
+
+
 def _trend(s: Star, dim: str, name_col: str) -> DataFrame:
     rows = _open_parts(s.with_names(keys=(dim,)))
     return rows.groupBy(name_col, "open_year", "open_month").agg(*fill_measures())

@@ -20,6 +20,9 @@ FROM fact_jobs f LEFT JOIN dim_department d USING (dept_id) GROUP BY d.dept_name
 TIME_TO_FILL_BY_COMPANY_SQL = CORE_CTES + f"""SELECT c.company_name, {_MEASURES}
 FROM fact_jobs f LEFT JOIN dim_company c USING (company_id) GROUP BY c.company_name"""
 
+TIME_TO_FILL_BY_LOCATION_SQL = CORE_CTES + f"""SELECT l.loc_name, {_MEASURES}
+FROM fact_jobs f LEFT JOIN dim_location l USING (loc_id) GROUP BY l.loc_name"""
+
 DEPARTMENT_TREND_SQL = CORE_CTES + f"""SELECT dept_name, open_year, open_month, {_MEASURES}
 FROM (SELECT f.*, d.dept_name, {_OPEN_PARTS} FROM fact_jobs f LEFT JOIN dim_department d USING (dept_id))
 GROUP BY dept_name, open_year, open_month"""

@@ -39,6 +39,7 @@ METRIC_CASES = [
     ("avg_time_to_fill", M.avg_time_to_fill, MS.AVG_TIME_TO_FILL_SQL),
     ("time_to_fill_by_department", M.time_to_fill_by_department, MS.TIME_TO_FILL_BY_DEPARTMENT_SQL),
     ("time_to_fill_by_company", M.time_to_fill_by_company, MS.TIME_TO_FILL_BY_COMPANY_SQL),
+    ("time_to_fill_by_location", M.time_to_fill_by_location, MS.TIME_TO_FILL_BY_LOCATION_SQL),
     ("department_trend", M.department_trend, MS.DEPARTMENT_TREND_SQL),
     ("location_trend", M.location_trend, MS.LOCATION_TREND_SQL),
     ("time_to_fill_percentiles", M.time_to_fill_percentiles, MS.TIME_TO_FILL_PERCENTILES_SQL),
