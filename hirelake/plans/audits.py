@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hirelake.config import RunParams, prepare_session, warehouse_root
 from hirelake.functions.dates import parse_timestamp
 from hirelake.functions.text import clean_job_id, python_title, sql_initcap
+from hirelake.operators.joins import bounded_broadcast
 from hirelake.operators.quality import check_not_null as not_null_rows
 from hirelake.operators.quality import check_unique as repeated_values
 from hirelake.operators.quality import test_results
@@ -127,7 +128,7 @@ def lookup_misses(spark: SparkSession, data_dir: str, params: RunParams = DEFAUL
     for field, key in (("department", "department"), ("location", "location")):
         d = s.dims[key]
         counts = s.silver.where(F.col(field).isNotNull()).groupBy(field).agg(F.count(F.lit(1)).alias("n_jobs"))
-        names = F.broadcast(d.table.select(F.col(d.name_col).alias(field))) if d.n_rows <= params.max_broadcast_rows else d.table.select(F.col(d.name_col).alias(field))
+        names = bounded_broadcast(d.table.select(F.col(d.name_col).alias(field)), d.n_rows, params.max_broadcast_rows)
         missed = counts.join(names, field, "left_anti").select(
             F.lit(field).alias("field"),
             F.col(field).alias("raw_value"),

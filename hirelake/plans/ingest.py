@@ -17,7 +17,7 @@ from hirelake.functions.text import clean_job_id, na_to_null, python_title
 from hirelake.operators.dedup import keep_first, merge_by_priority
 from hirelake.operators.joins import bounded_broadcast
 from hirelake.operators.lineage import checkpoint_with_counts, reliable_checkpoint
-from hirelake.schemas import BRONZE, BRONZE_TEXT_COLUMNS, CURRENT_JOBS, conform
+from hirelake.schemas import BRONZE, BRONZE_TEXT_COLUMNS
 from hirelake.sources.feed import is_valid, job_elements, parse_payloads
 
 
@@ -75,7 +75,7 @@ def current_jobs(payloads: DataFrame, boards: DataFrame, params: RunParams = Run
     Validity is decided from one parse of every body, reduced to one small row
     per payload and checkpointed. Only the chosen payloads (one per board, with
     any repeated landings) are parsed again and exploded. Elements repeated within a payload stay.
-    Includes ``board_id`` beside the contract columns.
+    Includes ``board_id`` and ``fetched_at`` beside the listed columns.
     """
     validity, seen = checkpoint_with_counts(payload_validity(payloads), {"valid": is_valid()})
     chosen = current_payloads(validity, params.at)
@@ -168,7 +168,3 @@ def silver_jobs(bronze: DataFrame, params: RunParams = RunParams()) -> DataFrame
         whole_days(start, end).alias("time_to_fill_days"),
         F.col("open_date").isNull().alias("is_open_date_missing"),
     )
-
-
-def current_jobs_output(current: DataFrame) -> DataFrame:
-    return conform(current, CURRENT_JOBS)

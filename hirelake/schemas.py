@@ -1,4 +1,4 @@
-"""Declared table contracts: every stored table has an explicit StructType."""
+"""Declared table schemas: every stored table has an explicit StructType."""
 
 from pyspark.sql.types import (
     ArrayType,
