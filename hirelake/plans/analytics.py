@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from hirelake.config import RunParams
 from hirelake.functions.text import sql_initcap, url_stem
 from hirelake.operators.components import connected_components
+from hirelake.plans.star import Star
 from hirelake.plans.warehouse import DEFAULT, history_scan, star
 
 
-def approx_distinct_titles(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_titles(
+    spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, rsd: float = 0.01, source: Star | None = None
+) -> DataFrame:
     """Per company: exact job count and an estimate of its distinct titles."""
-    s = star(spark, data_dir, params)
+    s = source or star(spark, data_dir, params)
     rows = s.with_names(keys=("company",))
     return rows.groupBy("company_name").agg(
         F.count(F.lit(1)).alias("n_jobs"),
@@ -32,7 +35,7 @@ def approx_time_to_fill_quantiles(
     """Per department: completed jobs and approximate 50th, 90th and 99th
     percentiles of duration, each a duration that occurs, with rank error of
     at most ``1 / accuracy``."""
-    s = star(spark, data_dir, params)
+    s = source or star(spark, data_dir, params)
     closed = s.with_names(s.fact.where(F.col("duration_days").isNotNull()), ("department",))
     q = F.percentile_approx("duration_days", [0.5, 0.9, 0.99], accuracy)
     out = closed.groupBy("dept_name").agg(F.count(F.lit(1)).alias("n_closed"), q.alias("__q"))
@@ -70,13 +73,15 @@ def audit_sample(
     department (NULL included) is sampled at the same rate, reruns give the
     same sample whatever the partitioning, and no job appears twice.
     """
-    silver = star(spark, data_dir, params).silver
+    silver = (source or star(spark, data_dir, params)).silver
     scale = 1_000_000
     draw = F.pmod(F.xxhash64(F.col("job_id"), F.lit(seed)), F.lit(scale))
     return silver.where(draw < F.lit(int(fraction * scale))).select("job_id", "department", "title", "time_to_fill_days")
 
 
-def requisition_groups(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+def requisition_groups(
+    spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, source: Star | None = None
+) -> DataFrame:
     """Group jobs of one requisition: jobs sharing an internal job id or a
     posting URL without its query string are linked, transitively.
 
@@ -84,7 +89,7 @@ def requisition_groups(spark: SparkSession, data_dir: str, params: RunParams = D
     number shared by thousands of postings adds one edge per posting rather
     than a pair per two postings.
     """
-    silver = star(spark, data_dir, params).silver
+    silver = (source or star(spark, data_dir, params)).silver
     nodes = silver.select(F.col("job_id").alias("node"))
     edges = silver.select(
         F.col("job_id").alias("node"),

@@ -25,28 +25,36 @@ def _open_parts(df: DataFrame) -> DataFrame:
     return df.withColumn("open_year", key_year("open_date_id")).withColumn("open_month", key_month("open_date_id"))
 
 
-def avg_time_to_fill(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+def avg_time_to_fill(
+    spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, source: Star | None = None
+) -> DataFrame:
     """The fill measures over all jobs, one row."""
-    return star(spark, data_dir, params).fact.agg(*fill_measures())
+    return (source or star(spark, data_dir, params)).fact.agg(*fill_measures())
 
 
 def _measures_by(s: Star, dim: str, name_col: str) -> DataFrame:
     return s.with_names(keys=(dim,)).groupBy(name_col).agg(*fill_measures())
 
 
-def time_to_fill_by_department(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+def time_to_fill_by_department(
+    spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, source: Star | None = None
+) -> DataFrame:
     """The fill measures per department name, NULL as its own group."""
-    return _measures_by(star(spark, data_dir, params), "department", "dept_name")
+    return _measures_by(source or star(spark, data_dir, params), "department", "dept_name")
 
 
-def time_to_fill_by_company(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+def time_to_fill_by_company(
+    spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, source: Star | None = None
+) -> DataFrame:
     """The fill measures per company name, NULL as its own group."""
-    return _measures_by(star(spark, data_dir, params), "company", "company_name")
+    return _measures_by(source or star(spark, data_dir, params), "company", "company_name")
 
 
-def time_to_fill_by_location(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+def time_to_fill_by_location(
+    spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, source: Star | None = None
+) -> DataFrame:
     """The fill measures per location name, NULL as its own group."""
-    return _measures_by(star(spark, data_dir, params), "location", "loc_name")
+    return _measures_by(source or star(spark, data_dir, params), "location", "loc_name")
 
 
 def _trend(s: Star, dim: str, name_col: str) -> DataFrame:
@@ -54,24 +62,30 @@ def _trend(s: Star, dim: str, name_col: str) -> DataFrame:
     return rows.groupBy(name_col, "open_year", "open_month").agg(*fill_measures())
 
 
-def department_trend(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+def department_trend(
+    spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, source: Star | None = None
+) -> DataFrame:
     """Hiring trend: the fill measures per department and month opened."""
-    return _trend(star(spark, data_dir, params), "department", "dept_name")
+    return _trend(source or star(spark, data_dir, params), "department", "dept_name")
 
 
-def location_trend(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+def location_trend(
+    spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, source: Star | None = None
+) -> DataFrame:
     """Hiring trend: the fill measures per location and month opened."""
-    return _trend(star(spark, data_dir, params), "location", "loc_name")
+    return _trend(source or star(spark, data_dir, params), "location", "loc_name")
 
 
-def time_to_fill_percentiles(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+def time_to_fill_percentiles(
+    spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, source: Star | None = None
+) -> DataFrame:
     """Exact median and 90th percentile of completed durations per department.
 
     ``percentile`` interpolates linearly between closest ranks; its buffer
     holds one entry per distinct value, and durations are whole days, so a
     large department costs little memory.
     """
-    s = star(spark, data_dir, params)
+    s = source or star(spark, data_dir, params)
     closed = s.with_names(s.fact.where(F.col("duration_days").isNotNull()), ("department",))
     return closed.groupBy("dept_name").agg(
         F.count(F.lit(1)).alias("n_closed"),
@@ -82,9 +96,11 @@ def time_to_fill_percentiles(spark: SparkSession, data_dir: str, params: RunPara
     )
 
 
-def fill_cohorts(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+def fill_cohorts(
+    spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, source: Star | None = None
+) -> DataFrame:
     """Per month opened: jobs opened and jobs closed within 30, 60 and 90 days."""
-    fact = _open_parts(star(spark, data_dir, params).fact.where(F.col("open_date_id").isNotNull()))
+    fact = _open_parts((source or star(spark, data_dir, params)).fact.where(F.col("open_date_id").isNotNull()))
     d = F.col("duration_days")
 
     def within(n: int):
@@ -99,7 +115,9 @@ def fill_cohorts(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT
     return out.withColumn("share_closed_90", (F.col("n_closed_90") / F.col("n_opened")).cast("double"))
 
 
-def open_jobs_daily(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+def open_jobs_daily(
+    spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, source: Star | None = None
+) -> DataFrame:
     """Open-job backlog per calendar day, by a sweep over daily events.
 
     A job adds one to the backlog from its open day and leaves it on the day
@@ -107,7 +125,7 @@ def open_jobs_daily(spark: SparkSession, data_dir: str, params: RunParams = DEFA
     daily deltas over the calendar. There is no join of days with jobs: each
     job produces at most two events, and the per-day sums are small.
     """
-    s = star(spark, data_dir, params)
+    s = source or star(spark, data_dir, params)
     silver = s.silver
     open_day = F.to_date("open_date")
     close_day = F.to_date("close_date")
@@ -148,17 +166,21 @@ def _age_bucket(age):
     return expr
 
 
-def open_age_buckets(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+def open_age_buckets(
+    spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, source: Star | None = None
+) -> DataFrame:
     """Open jobs on the as-of date by age bucket and department."""
-    s = star(spark, data_dir, params)
+    s = source or star(spark, data_dir, params)
     open_jobs = s.fact.where((F.col("job_status") == "Open") & F.col("open_date_id").isNotNull())
     rows = s.with_names(open_jobs, ("department",)).withColumn("age_bucket", _age_bucket(F.col("time_to_fill_days")))
     return rows.groupBy("dept_name", "age_bucket").agg(F.count(F.lit(1)).alias("n_jobs"))
 
 
-def weekly_openings(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+def weekly_openings(
+    spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, source: Star | None = None
+) -> DataFrame:
     """Jobs opened per ISO week, keyed by ISO week-year and week number."""
-    fact = star(spark, data_dir, params).fact.where(F.col("open_date_id").isNotNull())
+    fact = (source or star(spark, data_dir, params)).fact.where(F.col("open_date_id").isNotNull())
     day = F.to_date(F.col("open_date_id").cast("string"), "yyyyMMdd")
     rows = fact.select(
         F.extract(F.lit("YEAROFWEEK"), day).cast("int").alias("iso_year"),
@@ -175,9 +197,11 @@ def _opened_by(s: Star, dim: str, name_col: str, *parts: str) -> DataFrame:
     return s.with_names(fact, (dim,)).groupBy(name_col, *parts).agg(F.count(F.lit(1)).alias("n_opened"))
 
 
-def openings_year_over_year(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+def openings_year_over_year(
+    spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, source: Star | None = None
+) -> DataFrame:
     """Jobs opened per department and year beside the previous year's count."""
-    yearly = _opened_by(star(spark, data_dir, params), "department", "dept_name", "open_year")
+    yearly = _opened_by(source or star(spark, data_dir, params), "department", "dept_name", "open_year")
     w = Window.partitionBy("dept_name").orderBy("open_year")
     prev_year = F.lag("open_year").over(w)
     prev = F.when(prev_year == F.col("open_year") - 1, F.lag("n_opened").over(w))
@@ -185,29 +209,35 @@ def openings_year_over_year(spark: SparkSession, data_dir: str, params: RunParam
     return out.withColumn("change", (F.col("n_opened") - F.col("prev_year_opened")).cast("long"))
 
 
-def monthly_openings_running_total(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+def monthly_openings_running_total(
+    spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, source: Star | None = None
+) -> DataFrame:
     """Jobs opened per department and month with the department's running total."""
-    monthly = _opened_by(star(spark, data_dir, params), "department", "dept_name", "open_year", "open_month")
+    monthly = _opened_by(source or star(spark, data_dir, params), "department", "dept_name", "open_year", "open_month")
     w = Window.partitionBy("dept_name").orderBy("open_year", "open_month").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     return monthly.withColumn("cumulative_opened", F.sum("n_opened").over(w).cast("long"))
 
 
-def company_hiring_rank(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+def company_hiring_rank(
+    spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, source: Star | None = None
+) -> DataFrame:
     """Companies ranked by jobs opened in each year; ties share a rank."""
-    yearly = _opened_by(star(spark, data_dir, params), "company", "company_name", "open_year")
+    yearly = _opened_by(source or star(spark, data_dir, params), "company", "company_name", "open_year")
     w = Window.partitionBy("open_year").orderBy(F.col("n_opened").desc())
     return yearly.select("open_year", "company_name", "n_opened", F.rank().over(w).cast("int").alias("hiring_rank"))
 
 
-def top_titles(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, k: int = 20) -> DataFrame:
+def top_titles(
+    spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, k: int = 20, source: Star | None = None
+) -> DataFrame:
     """The ``k`` most frequent normalised titles, ties at the cut kept.
 
     The cut is the k-th largest count, found with a distributed top-k; only
     titles at or above it are ranked, so no task ever sorts every title.
     """
-    s = star(spark, data_dir, params)
+    s = source or star(spark, data_dir, params)
     counts = (
         s.fact.where(F.col("title_id").isNotNull())
         .groupBy("title_id")
@@ -221,9 +251,11 @@ def top_titles(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT,
     return named.select("title_name", "n_jobs", rank.cast("int").alias("title_rank"))
 
 
-def weekend_openings_share(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+def weekend_openings_share(
+    spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, source: Star | None = None
+) -> DataFrame:
     """Share of jobs per department opened on a weekend day of the calendar."""
-    s = star(spark, data_dir, params)
+    s = source or star(spark, data_dir, params)
     dated = join_date_roles(s.fact, s.dim_date).where(F.col("open_is_weekend").isNotNull())
     out = s.with_names(dated, ("department",)).groupBy("dept_name").agg(
         F.count(F.lit(1)).alias("n_opened"), F.count(F.when(F.col("open_is_weekend"), 1)).alias("n_weekend")

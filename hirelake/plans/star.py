@@ -170,3 +170,26 @@ def build_star(silver: DataFrame, params: RunParams = RunParams(), normalize_all
     dim_date = calendar_dimension(silver, params)
     fact = build_fact(silver, dims, params, normalize_all_keys)
     return Star(silver, dims, dim_date, fact, params)
+
+
+def load_star(spark, root: str | None = None, params: RunParams = RunParams()) -> Star:
+    """The star as stored by the daily refresh, for reports that should not
+    rebuild it: silver, the dimensions, the calendar and the fact read from
+    their layers under ``root`` (default: the session's warehouse folder).
+
+    Raw-value lookups are not stored, so a loaded star serves reports but
+    cannot rebuild the fact.
+    """
+    from hirelake.config import warehouse_root
+    from hirelake.sources.store import layer_path
+
+    root = root or warehouse_root(spark)
+
+    def read(layer: str, name: str) -> DataFrame:
+        return spark.read.parquet(layer_path(root, layer, name))
+
+    dims = {}
+    for key, (_, id_col, name_col) in NAME_DIMENSIONS.items():
+        table = read("gold", f"dim_{key}")
+        dims[key] = NameDimension(table, table.count(), None, 0, id_col, name_col)
+    return Star(read("silver", "jobs_silver"), dims, read("gold", "dim_date"), read("gold", "fact_jobs"), params)
