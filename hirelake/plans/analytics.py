@@ -105,3 +105,31 @@ def requisition_groups(
     return labels.join(sizes, "component").select(
         F.col("node").alias("job_id"), F.col("component").alias("group_id"), "group_size"
     )
+
+
+def requisition_fill_summary(
+    spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, source: Star | None = None
+) -> DataFrame:
+    """Per requisition group: postings, open and closed postings, first open
+    and last close, and the time to fill the requisition counting reposts.
+
+    ``requisition_fill_days`` runs from the group's first open date to its
+    last close date in whole days. It is NULL while any posting is still open
+    or when no posting has an open date. A group shared by a third of all
+    jobs is reduced map-side like any other.
+    """
+    s = source or star(spark, data_dir, params)
+    groups = requisition_groups(spark, data_dir, params, source=s)
+    jobs = s.silver.select("job_id", "open_date", "close_date").join(groups, "job_id")
+    summary = jobs.groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("n_postings"),
+        F.count(F.when(F.col("close_date").isNull(), 1)).alias("n_open"),
+        F.count("close_date").alias("n_closed"),
+        F.min("open_date").alias("first_open_date"),
+        F.max("close_date").alias("last_close_date"),
+    )
+    filled = (F.col("n_open") == 0) & F.col("first_open_date").isNotNull()
+    return summary.withColumn(
+        "requisition_fill_days",
+        F.when(filled, F.timestamp_diff("DAY", F.col("first_open_date"), F.col("last_close_date")).cast("double")),
+    )

@@ -188,3 +188,33 @@ def test_department_imputation_covers_unmatched_jobs(spark):
     rows = out.collect()
     assert len(rows) == n_unmatched
     assert all(r["predicted_department"] is not None and 0 < r["confidence"] <= 1 for r in rows)
+
+
+def test_requisition_fill_summary_matches_brute_force(spark):
+    sf = data_dir(SCALE)
+    got = {r["group_id"]: r for r in A.requisition_fill_summary(spark, sf).collect()}
+    silver = W.silver_rows(spark, sf).select("job_id", "internal_job_id", "absolute_url", "open_date", "close_date").collect()
+    by_key = {}
+    for job, iid, url, _, _ in silver:
+        if iid is not None:
+            by_key.setdefault(("iid", iid), []).append(job)
+        if url is not None:
+            by_key.setdefault(("url", url.split("?", 1)[0]), []).append(job)
+    groups = _union_find([(jobs[0], j) for jobs in by_key.values() for j in jobs[1:]], [r[0] for r in silver])
+    members = {}
+    for job, _, _, opened, closed in silver:
+        members.setdefault(groups[job][0], []).append((opened, closed))
+    assert set(got) == set(members)
+    for group, rows in members.items():
+        r = got[group]
+        opens = [o for o, _ in rows if o is not None]
+        closes = [c for _, c in rows if c is not None]
+        assert (r["n_postings"], r["n_closed"], r["n_open"]) == (len(rows), len(closes), len(rows) - len(closes))
+        assert r["first_open_date"] == (min(opens) if opens else None)
+        assert r["last_close_date"] == (max(closes) if closes else None)
+        if len(closes) == len(rows) and opens:
+            span = max(closes) - min(opens)
+            days = span.days if span.total_seconds() >= 0 else -((-span).days)
+            assert r["requisition_fill_days"] == days
+        else:
+            assert r["requisition_fill_days"] is None
