@@ -30,7 +30,11 @@ def approx_distinct_titles(
 
 
 def approx_time_to_fill_quantiles(
-    spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, accuracy: int = 10_000
+    spark: SparkSession,
+    data_dir: str,
+    params: RunParams = DEFAULT,
+    accuracy: int = 10_000,
+    source: Star | None = None,
 ) -> DataFrame:
     """Per department: completed jobs and approximate 50th, 90th and 99th
     percentiles of duration, each a duration that occurs, with rank error of
@@ -65,7 +69,12 @@ def approx_top_companies(spark: SparkSession, data_dir: str, min_share: float =
 
 
 def audit_sample(
-    spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, fraction: float = 0.01, seed: int = 20260701
+    spark: SparkSession,
+    data_dir: str,
+    params: RunParams = DEFAULT,
+    fraction: float = 0.01,
+    seed: int = 20260701,
+    source: Star | None = None,
 ) -> DataFrame:
     """About ``fraction`` of silver jobs from every department, for review.
 
