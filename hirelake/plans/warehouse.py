@@ -9,7 +9,9 @@ warehouse folder and return the stored table read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.config import RunParams, prepare_session
@@ -22,6 +24,7 @@ from hirelake.sources.store import materialize_table
 from hirelake.sources.tables import read_feed_payloads, read_job_boards, read_table, spread
 
 DEFAULT = RunParams()
+LOG = logging.getLogger("hirelake.warehouse")
 
 
 def history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +191,19 @@ def build_warehouse(spark: SparkSession, data_dir: str, params: RunParams = DEFA
         counts.append((f"{layer}.{name}", stored.count()))
         return stored
 
-    bronze = store(conform(bronze_rows(spark, data_dir, params), BRONZE), "bronze", "jobs_raw")
+    # Lines read and kept by the history cleaning, and listings flattened,
+    # are counted while bronze is written, for the run log.
+    read_obs, kept_obs, listed_obs = Observation("lines_read"), Observation("lines_kept"), Observation("listings")
+    scan = history_scan(spark, data_dir).observe(read_obs, F.count(F.lit(1)).alias("n"))
+    cleaned = clean_history_rows(scan, params).observe(kept_obs, F.count(F.lit(1)).alias("n"))
+    current = _current_jobs(spark, data_dir, params).observe(listed_obs, F.count(F.lit(1)).alias("n"))
+    bronze = store(conform(merge_bronze(current, cleaned), BRONZE), "bronze", "jobs_raw")
+    LOG.info(
+        "history lines read %s, kept %s; current listings %s",
+        read_obs.get.get("n"),
+        kept_obs.get.get("n"),
+        listed_obs.get.get("n"),
+    )
     silver = store(conform(silver_jobs(bronze, params), SILVER), "silver", "jobs_silver")
     s = build_star(silver, params)
     for key, table in (

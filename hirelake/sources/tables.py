@@ -17,15 +17,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+# Inputs read in fewer splits than this are small by construction (each split
+# is at most one file block), so spreading them across the cores is cheap.
+FEW_SPLITS = 16
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has cores.
+    """Spread an input that arrives in very few splits across the cores.
 
     A landed file with a single row group is read by one task; parsing large
     JSON bodies or title-casing text in that one task would leave the other
-    cores idle. Inputs with enough splits, as at scale, pass through untouched.
+    cores idle. Only inputs with fewer than ``FEW_SPLITS`` splits are
+    repartitioned; anything larger already runs in parallel and is never
+    reshuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    splits = df.rdd.getNumPartitions()
+    if splits < min(cores, FEW_SPLITS):
         return df.repartition(cores)
     return df
 
