@@ -89,12 +89,18 @@ def job_elements(parsed: DataFrame, keep: tuple[str, ...] = ("board_id", "fetche
     Columns: ``payload_id``, ``keep`` columns, ``position`` (0-based), the
     declared job fields and ``has_company_key``.
     """
-    # The outer form keeps the optimizer from inferring a size(jobs) > 0
-    # filter and pushing it, with a second JSON parse, below the projection.
-    exploded = parsed.select(
-        "payload_id", *keep, F.posexplode_outer("jobs").alias("position", "element")
-    ).where(F.col("position").isNotNull())
-    typed = exploded.select("payload_id", *keep, F.col("position").cast("int").alias("position"), *job_fields(F.col("element")))
+    # Fields are typed inside the array, so only small typed structs are
+    # exploded; the outer form keeps the optimizer from inferring a
+    # size(jobs) > 0 filter and pushing it, with a second JSON parse, below
+    # the projection.
+    elements = F.transform(
+        F.col("jobs"), lambda e, i: F.struct(i.cast("int").alias("position"), *job_fields(e))
+    )
+    typed = (
+        parsed.select("payload_id", *keep, F.explode_outer(elements).alias("__e"))
+        .where(F.col("__e").isNotNull())
+        .select("payload_id", *keep, "__e.*")
+    )
     return typed.dropDuplicates(["payload_id", "position"])
 
 
