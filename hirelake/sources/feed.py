@@ -81,27 +81,40 @@ def job_fields(element: Column) -> list[Column]:
     return cols
 
 
+def typed_payloads(parsed: DataFrame, keep: tuple[str, ...] = ("board_id", "fetched_at")) -> DataFrame:
+    """One row per landed payload row: ``payload_id``, ``keep`` columns,
+    ``reason`` and ``elements``, the job elements as an array of typed structs
+    (``position`` and the declared fields). Bodies and parsed documents are
+    dropped, so this is a small frame to persist when several outputs derive
+    from one parse."""
+    elements = F.transform(
+        F.col("jobs"), lambda e, i: F.struct(i.cast("int").alias("position"), *job_fields(e))
+    )
+    return parsed.select("payload_id", *keep, "reason", elements.alias("elements"))
+
+
+def explode_elements(typed: DataFrame, keep: tuple[str, ...] = ("board_id", "fetched_at")) -> DataFrame:
+    """Job element rows of :func:`typed_payloads`, repeated landings removed."""
+    # The outer form keeps the optimizer from inferring a size(elements) > 0
+    # filter and pushing it, with a second JSON parse, below the projection.
+    rows = (
+        typed.select("payload_id", *keep, F.explode_outer("elements").alias("__e"))
+        .where(F.col("__e").isNotNull())
+        .select("payload_id", *keep, "__e.*")
+    )
+    return rows.dropDuplicates(["payload_id", "position"])
+
+
 def job_elements(parsed: DataFrame, keep: tuple[str, ...] = ("board_id", "fetched_at")) -> DataFrame:
     """One row per job element of every payload with a job array.
 
     Repeated landings of one payload are reduced to one set of elements;
     elements repeated inside a payload stay (their positions differ).
     Columns: ``payload_id``, ``keep`` columns, ``position`` (0-based), the
-    declared job fields and ``has_company_key``.
+    declared job fields and ``has_company_key``. Fields are typed inside the
+    array, so only small typed structs are exploded and shuffled.
     """
-    # Fields are typed inside the array, so only small typed structs are
-    # exploded; the outer form keeps the optimizer from inferring a
-    # size(jobs) > 0 filter and pushing it, with a second JSON parse, below
-    # the projection.
-    elements = F.transform(
-        F.col("jobs"), lambda e, i: F.struct(i.cast("int").alias("position"), *job_fields(e))
-    )
-    typed = (
-        parsed.select("payload_id", *keep, F.explode_outer(elements).alias("__e"))
-        .where(F.col("__e").isNotNull())
-        .select("payload_id", *keep, "__e.*")
-    )
-    return typed.dropDuplicates(["payload_id", "position"])
+    return explode_elements(typed_payloads(parsed, keep), keep)
 
 
 def payload_summary(parsed: DataFrame) -> DataFrame:

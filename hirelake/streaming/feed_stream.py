@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from hirelake.config import RunParams, prepare_session, scratch_dir
 from hirelake.plans.ingest import flatten_jobs
 from hirelake.schemas import FEED_PAYLOADS
-from hirelake.sources.feed import body_length, is_valid, job_elements, parse_payloads
+from hirelake.sources.feed import body_length, explode_elements, is_valid, parse_payloads, typed_payloads
 from hirelake.sources.store import read_if_exists
 
 INGEST_COLUMNS = (
@@ -74,8 +74,15 @@ def _unseen(batch: DataFrame, registry_path: str) -> DataFrame:
     return batch.join(seen.select("payload_id").distinct(), "payload_id", "left_anti")
 
 
-def _first_landing(batch: DataFrame) -> DataFrame:
-    return batch.groupBy("payload_id").agg(F.min("landed_at").alias("landed_at"))
+BATCH_KEEP = ("board_id", "fetched_at", "http_status", "landed_at", "body_length")
+
+
+def typed_batch(batch: DataFrame) -> DataFrame:
+    """Parse a micro-batch once into a small persisted frame: one row per
+    landed payload row with its reason and typed job elements, bodies dropped.
+    Every output of the batch derives from it; callers unpersist it."""
+    parsed = parse_payloads(batch).withColumn("body_length", body_length())
+    return typed_payloads(parsed, BATCH_KEEP).persist()
 
 
 def _swap_partitions(df: DataFrame, table_path: str, partition_col: str, staging_path: str) -> None:
@@ -106,26 +113,35 @@ class FeedIngest:
         self.quarantine_path = quarantine_path
         self.params = params
 
-    def rows(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        fresh = _unseen(_unseen(batch, self.table_path), self.quarantine_path)
-        parsed = parse_payloads(fresh)
-        elements = job_elements(parsed).join(_first_landing(fresh), "payload_id")
+    def rows(self, typed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Feed bronze rows and quarantine rows of the payloads in ``typed``
+        (see :func:`typed_batch`) that neither table holds yet."""
+        fresh = _unseen(_unseen(typed, self.table_path), self.quarantine_path)
+        landing = fresh.groupBy("payload_id").agg(F.min("landed_at").alias("first_landed_at"))
+        elements = explode_elements(fresh, ("board_id", "fetched_at")).join(landing, "payload_id")
         n_boards = self.boards.count()
         rows = flatten_jobs(
-            elements, self.boards, self.params.at, n_boards, self.params.max_broadcast_rows, F.col("landed_at")
+            elements, self.boards, self.params.at, n_boards, self.params.max_broadcast_rows, F.col("first_landed_at")
         ).select(*INGEST_COLUMNS)
         rejected = (
-            parsed.where(F.col("reason").isNotNull())
-            .select(*QUARANTINE_COLUMNS[:4], "reason", body_length().alias("body_length"))
+            fresh.where(F.col("reason").isNotNull())
+            .select("payload_id", "board_id", "fetched_at", "http_status", "reason", "body_length")
             .dropDuplicates(["payload_id"])
         )
         return rows, rejected
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows, rejected = self.rows(batch)
+    def write(self, typed: DataFrame) -> None:
+        rows, rejected = self.rows(typed)
         rows.write.mode("append").parquet(self.table_path)
         rejected.write.mode("append").parquet(self.quarantine_path)
 
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        typed = typed_batch(batch)
+        try:
+            self.write(typed)
+        finally:
+            typed.unpersist()
+
 
 def streaming_feed_ingest(spark: SparkSession, data_dir: str, params: RunParams = RunParams(), state_dir: str | None = None) -> DataFrame:
     """Flatten landed payloads into a feed bronze table as they arrive, each
@@ -156,28 +172,37 @@ class ListingCounts:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = _unseen(batch, self.log_path)
-        parsed = parse_payloads(fresh).where(is_valid())
-        day = F.to_date("fetched_at").alias("fetch_day")
-        elements = job_elements(parsed).select(
-            "payload_id", "board_id", day, "position", F.col("id").cast("string").alias("job_id")
-        )
-        markers = parsed.select(
-            "payload_id", "board_id", day, F.lit(None).cast("int").alias("position"), F.lit(None).cast("string").alias("job_id")
-        ).dropDuplicates(["payload_id"])
-        elements.unionByName(markers).write.mode("append").partitionBy("fetch_day").parquet(self.log_path)
-        touched = batch.select(F.to_date("fetched_at").alias("fetch_day")).distinct()
-        log = spark.read.parquet(self.log_path)
-        counts = (
-            log.join(F.broadcast(touched), "fetch_day", "left_semi")
-            .groupBy("board_id", "fetch_day")
-            .agg(
-                F.count_distinct("payload_id").alias("n_payloads"),
-                F.count("position").alias("n_listings"),
-                F.count_distinct("job_id").alias("n_distinct_jobs"),
+        typed = typed_batch(batch)
+        try:
+            valid = _unseen(typed, self.log_path).where(is_valid())
+            day = F.to_date("fetched_at").alias("fetch_day")
+            elements = explode_elements(valid, ("board_id", "fetched_at")).select(
+                "payload_id", "board_id", day, "position", F.col("id").cast("string").alias("job_id")
             )
-        )
-        _swap_partitions(counts, self.result_path, "fetch_day", f"{self.staging_root}/batch={batch_id}")
+            markers = valid.select(
+                "payload_id",
+                "board_id",
+                day,
+                F.lit(None).cast("int").alias("position"),
+                F.lit(None).cast("string").alias("job_id"),
+            ).dropDuplicates(["payload_id"])
+            elements.unionByName(markers).write.mode("append").partitionBy("fetch_day").parquet(self.log_path)
+            # Every day of the batch is recounted, including days of payloads
+            # already logged, so a replayed batch still refreshes its days.
+            touched = typed.select(F.to_date("fetched_at").alias("fetch_day")).distinct()
+            log = spark.read.parquet(self.log_path)
+            counts = (
+                log.join(F.broadcast(touched), "fetch_day", "left_semi")
+                .groupBy("board_id", "fetch_day")
+                .agg(
+                    F.count_distinct("payload_id").alias("n_payloads"),
+                    F.count("position").alias("n_listings"),
+                    F.count_distinct("job_id").alias("n_distinct_jobs"),
+                )
+            )
+            _swap_partitions(counts, self.result_path, "fetch_day", f"{self.staging_root}/batch={batch_id}")
+        finally:
+            typed.unpersist()
 
 
 def streaming_listing_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -224,22 +249,32 @@ class ListingUpsert:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        self.ingest(batch, batch_id)
-        touched_jobs = (
-            job_elements(parse_payloads(batch).where(is_valid()))
-            .select(F.col("id").cast("string").alias("job_id"))
-            .where(F.col("job_id").isNotNull())
-            .distinct()
-        )
-        log = spark.read.parquet(self.ingest.table_path)
-        fresh = best_listing(log.join(touched_jobs, "job_id", "left_semi")).withColumn("bucket", _bucket(F.col("job_id")))
-        current = read_if_exists(spark, self.listing_path)
-        merged = fresh
-        if current is not None:
-            buckets = fresh.select("bucket").distinct()
-            kept = current.join(F.broadcast(buckets), "bucket", "left_semi").join(fresh.select("job_id"), "job_id", "left_anti")
-            merged = fresh.unionByName(kept.select(*fresh.columns))
-        _swap_partitions(merged, self.listing_path, "bucket", f"{self.staging_root}/batch={batch_id}")
+        typed = typed_batch(batch)
+        try:
+            self.ingest.write(typed)
+            # Jobs of every valid payload in the batch, already logged or not,
+            # so a replayed batch still refreshes them.
+            touched_jobs = (
+                explode_elements(typed.where(is_valid()), ("board_id", "fetched_at"))
+                .select(F.col("id").cast("string").alias("job_id"))
+                .where(F.col("job_id").isNotNull())
+                .distinct()
+            )
+            log = spark.read.parquet(self.ingest.table_path)
+            fresh = best_listing(log.join(touched_jobs, "job_id", "left_semi")).withColumn(
+                "bucket", _bucket(F.col("job_id"))
+            )
+            current = read_if_exists(spark, self.listing_path)
+            merged = fresh
+            if current is not None:
+                buckets = fresh.select("bucket").distinct()
+                kept = current.join(F.broadcast(buckets), "bucket", "left_semi").join(
+                    fresh.select("job_id"), "job_id", "left_anti"
+                )
+                merged = fresh.unionByName(kept.select(*fresh.columns))
+            _swap_partitions(merged, self.listing_path, "bucket", f"{self.staging_root}/batch={batch_id}")
+        finally:
+            typed.unpersist()
 
 
 def streaming_upsert_listings(
