@@ -32,7 +32,14 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """
     ok_status = F.col("http_status") == 200
     has_body = F.col("body").isNotNull() & (F.length("body") > 0)
-    doc = F.when(ok_status & has_body, F.try_parse_json(F.col("body")))
+    # try_parse_json accepts trailing text after one complete value; an
+    # object or array body must also end with the bracket it opens.
+    trimmed = F.btrim(F.col("body"), F.lit(" \t\n\r"))
+    first, last = F.substring(trimmed, 1, 1), F.substring(trimmed, -1, 1)
+    closed = (
+        F.when(first == "{", last == "}").when(first == "[", last == "]").otherwise(F.lit(True))
+    )
+    doc = F.when(ok_status & has_body & closed, F.try_parse_json(F.col("body")))
     parsed = payloads.withColumn("doc", doc)
     jobs = _vget(F.col("doc"), "$.jobs", "array<variant>")
     parsed = parsed.withColumn("jobs", jobs)

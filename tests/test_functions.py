@@ -79,6 +79,8 @@ def test_payload_edge_cases(spark):
         (5, 200, ""),
         (6, 504, None),
         (7, 200, "[1, 2]"),
+        (8, 200, '{"jobs":[{"id":1}]} trailing text'),
+        (9, 200, ' {"jobs":[]}\n'),
         (1, 200, '{"jobs":[{"id":5,"company_name":null,"departments":[],"location":null},'
                  '{"id":6,"departments":[{"id":1},{"name":"B"}],"location":{"name":null}},{"id":5}],"meta":{"total":3}}'),
     ]
@@ -89,7 +91,8 @@ def test_payload_edge_cases(spark):
     parsed = parse_payloads(df)
     summary = {r["payload_id"]: r for r in payload_summary(parsed).collect()}
     assert {p: r["reason"] for p, r in summary.items()} == {
-        1: None, 2: "empty", 3: "no_jobs", 4: "bad_json", 5: "no_body", 6: "http_error", 7: "no_jobs"
+        1: None, 2: "empty", 3: "no_jobs", 4: "bad_json", 5: "no_body", 6: "http_error", 7: "no_jobs",
+        8: "bad_json", 9: "empty",
     }
     assert (summary[1]["n_jobs"], summary[1]["n_distinct_ids"], summary[1]["n_landings"], summary[1]["declared_total"]) == (3, 2, 2, 3)
     elements = {r["position"]: r for r in job_elements(parsed).collect()}
