@@ -6,7 +6,7 @@ import datetime as dt
 import os
 import tempfile
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -28,7 +28,6 @@ class RunParams:
     as_of: dt.date = DEFAULT_AS_OF
     at: dt.datetime = DEFAULT_AT
     max_broadcast_rows: int = 1_000_000
-    extra: dict = field(default_factory=dict)
 
     @property
     def today(self) -> dt.datetime:
@@ -95,3 +94,27 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+# Session settings for large runs, applied only where the cluster leaves them
+# unset: adaptive execution coalesces small shuffle partitions and splits
+# skewed ones, and partitions aim at a few hundred megabytes each.
+SCALE_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_scale_defaults(spark: SparkSession) -> dict:
+    """Set each of ``SCALE_DEFAULTS`` the session does not already set; returns
+    what was set."""
+    applied = {}
+    for key, value in SCALE_DEFAULTS.items():
+        if spark.conf.get(key, None) is None or key == "spark.sql.session.timeZone":
+            spark.conf.set(key, value)
+            applied[key] = value
+    return applied
