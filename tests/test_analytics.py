@@ -218,3 +218,16 @@ def test_requisition_fill_summary_matches_brute_force(spark):
             assert r["requisition_fill_days"] == days
         else:
             assert r["requisition_fill_days"] is None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_requisition_reports_match_reference(spark, scale):
+    from hirelake.plans import analytics_sql as AQ
+    from tests.support import assert_same_rows, spark_rows, sql_rows
+
+    sf = data_dir(scale)
+    con = duck(scale)
+    assert_same_rows(spark_rows(A.requisition_groups(spark, sf)), sql_rows(con, AQ.REQUISITION_GROUPS_SQL), "groups")
+    assert_same_rows(
+        spark_rows(A.requisition_fill_summary(spark, sf)), sql_rows(con, AQ.REQUISITION_FILL_SUMMARY_SQL), "summary"
+    )
