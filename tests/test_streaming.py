@@ -70,3 +70,30 @@ def test_hourly_fetches_counts_closed_hours(spark):
     assert out, "no hour was closed by the watermark"
     for r in out:
         assert r["n_fetches"] == expected[(r["board_id"], r["hour_start"])]
+
+
+def test_hourly_fetches_drop_late_landings(spark, tmp_path):
+    import datetime as dt
+
+    # Made-up fetches: two in the first hour of day 1, then a fetch two days
+    # later that moves the watermark past that hour.
+    folder = str(tmp_path / "landing")
+    os.makedirs(folder)
+    schema = spark.read.parquet(f"{data_dir('sf0.01')}/feed_payloads.parquet").schema
+    d1, d3, d5 = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 3), dt.datetime(2025, 1, 5)
+
+    def land(index, rows):
+        staged = str(tmp_path / f"staged_{index}")
+        spark.createDataFrame(
+            [(p, 1, t, t + dt.timedelta(minutes=1), 200, '{"jobs":[]}') for p, t in rows], schema
+        ).coalesce(1).write.parquet(staged)
+        _land(folder, staged, index)
+
+    state = str(tmp_path / "state")
+    land(0, [(1, d1 + dt.timedelta(minutes=10)), (2, d1 + dt.timedelta(minutes=20)), (3, d3 + dt.timedelta(hours=5))])
+    first = FS.streaming_hourly_fetches_watermarked(spark, folder, state_dir=state).collect()
+    assert [(r["hour_start"], r["n_fetches"]) for r in first] == [(d1, 2)]
+    # A fetch of day 1 landing after the watermark passed its hour is dropped.
+    land(1, [(4, d1 + dt.timedelta(minutes=30)), (5, d5)])
+    second = FS.streaming_hourly_fetches_watermarked(spark, folder, state_dir=state).collect()
+    assert sorted((r["hour_start"], r["n_fetches"]) for r in second) == [(d1, 2)]
