@@ -11,18 +11,13 @@ from hirelake.config import RunParams, prepare_session
 from hirelake.functions.dates import epoch_seconds, ntz
 from hirelake.operators.dedup import keep_first
 from hirelake.operators.joins import bounded_broadcast
-from hirelake.operators.lineage import reliable_checkpoint
+from hirelake.operators.lineage import checkpoint_with_counts, reliable_checkpoint
 from hirelake.plans.ingest import clean_history_rows, current_payloads
 from hirelake.plans.warehouse import DEFAULT, _current_jobs, history_scan, star
-from hirelake.sources.feed import is_valid, job_elements, parse_payloads, payload_summary
+from hirelake.sources.feed import explode_elements, is_valid, parse_payloads, payload_summary, typed_payloads
 from hirelake.sources.tables import read_feed_payloads, read_job_boards
 
 
-def _valid_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = parse_payloads(read_feed_payloads(spark, data_dir))
-    return reliable_checkpoint(payload_summary(parsed))
-
-
 def next_payload_after(spans: DataFrame, payloads: DataFrame, n_payloads: int, max_rows: int) -> DataFrame:
     """Add ``delisted_at``: fetch time of the board's earliest payload strictly
     after ``last_seen``.
@@ -49,11 +44,18 @@ def job_listing_spans(spark: SparkSession, data_dir: str, params: RunParams = DE
     """First and last listing, snapshots, current listing and delisting time
     of every (board, job) in valid payloads fetched up to ``at``."""
     prepare_session(spark)
-    summary = _valid_summary(spark, data_dir)
+    # One parse of every body into typed job elements (bodies dropped),
+    # checkpointed; the validity of each payload and its listings derive from it.
+    typed = reliable_checkpoint(typed_payloads(parse_payloads(read_feed_payloads(spark, data_dir))))
+    summary = typed.groupBy("payload_id").agg(
+        F.min("board_id").alias("board_id"), F.min("fetched_at").alias("fetched_at"), F.min("reason").alias("reason")
+    )
     in_window = is_valid() & (F.col("fetched_at") <= ntz(params.at))
-    valid = reliable_checkpoint(summary.where(in_window).select("payload_id", "board_id", "fetched_at"))
-    n_valid = valid.count()
-    elements = job_elements(parse_payloads(read_feed_payloads(spark, data_dir)))
+    valid, seen = checkpoint_with_counts(
+        summary.where(in_window).select("payload_id", "board_id", "fetched_at"), {"rows": F.lit(True)}
+    )
+    n_valid = seen["rows"]
+    elements = explode_elements(typed)
     listings = elements.join(
         bounded_broadcast(valid.select("payload_id"), n_valid, params.max_broadcast_rows), "payload_id", "left_semi"
     ).select("board_id", F.col("id").cast("string").alias("job_id"), "payload_id", "fetched_at")
