@@ -170,3 +170,29 @@ def board_freshness(spark: SparkSession, data_dir: str, params: RunParams = DEFA
         F.coalesce("n_failed", F.lit(0)).cast("long").alias("n_failed"),
         F.timestamp_diff("HOUR", F.col("last_good_fetch"), ntz(params.at)).cast("long").alias("hours_since_good"),
     )
+
+
+def board_listing_churn(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Per board and ISO week: jobs that first appeared in the board's listing,
+    jobs that dropped out of it, and the net change, from the listing spans.
+
+    Each span contributes at most two events, so the weekly counts are one
+    grouped aggregation with partial aggregation, whatever the board's size.
+    """
+    spans = job_listing_spans(spark, data_dir, params)
+    events = spans.select(
+        "board_id",
+        F.explode(
+            F.array(
+                F.struct(F.col("first_seen").alias("at"), F.lit(1).alias("added"), F.lit(0).alias("removed")),
+                F.struct(F.col("delisted_at").alias("at"), F.lit(0).alias("added"), F.lit(1).alias("removed")),
+            )
+        ).alias("e"),
+    ).select("board_id", "e.*").where(F.col("at").isNotNull())
+    day = F.to_date("at")
+    weekly = events.groupBy(
+        "board_id",
+        F.extract(F.lit("YEAROFWEEK"), day).cast("int").alias("iso_year"),
+        F.weekofyear(day).alias("iso_week"),
+    ).agg(F.sum("added").cast("long").alias("n_added"), F.sum("removed").cast("long").alias("n_removed"))
+    return weekly.withColumn("net_change", F.col("n_added") - F.col("n_removed"))

@@ -66,3 +66,13 @@ v AS (SELECT job_id, CAST(version AS INTEGER) AS version, {", ".join(f"arg_min({
 SELECT job_id, version, {", ".join(_TRACKED)}, valid_from,
   lead(valid_from) OVER (PARTITION BY job_id ORDER BY version) AS valid_to,
   lead(valid_from) OVER (PARTITION BY job_id ORDER BY version) IS NULL AS is_current, n_loads FROM v"""
+
+BOARD_LISTING_CHURN_SQL = f"""WITH spans_out AS ({JOB_LISTING_SPANS_SQL}),
+events AS (
+  SELECT board_id, first_seen AS ts, 1 AS added, 0 AS removed FROM spans_out
+  UNION ALL SELECT board_id, delisted_at, 0, 1 FROM spans_out WHERE delisted_at IS NOT NULL
+)
+SELECT board_id, CAST(isoyear(ts) AS INTEGER) AS iso_year, CAST(weekofyear(ts) AS INTEGER) AS iso_week,
+  CAST(sum(added) AS BIGINT) AS n_added, CAST(sum(removed) AS BIGINT) AS n_removed,
+  CAST(sum(added) - sum(removed) AS BIGINT) AS net_change
+FROM events GROUP BY ALL"""

@@ -14,6 +14,7 @@ CASES = [
     ("feed_history_overlap", FR.feed_history_overlap, FS.FEED_HISTORY_OVERLAP_SQL),
     ("feed_latency", FR.feed_latency, FS.FEED_LATENCY_SQL),
     ("board_freshness", FR.board_freshness, FS.BOARD_FRESHNESS_SQL),
+    ("board_listing_churn", FR.board_listing_churn, FS.BOARD_LISTING_CHURN_SQL),
     ("latest_job_state", L.latest_job_state, FS.LATEST_JOB_STATE_SQL),
     ("job_versions", L.job_versions, FS.JOB_VERSIONS_SQL),
 ]
