@@ -34,7 +34,8 @@ def history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_history(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
-    """The cleaned history export (see :func:`clean_history_rows`)."""
+    """The cleaned history export: typed dates, the first line per job id,
+    incomplete lines dropped, department and location standardised, batch stamp."""
     prepare_session(spark)
     return conform(clean_history_rows(history_scan(spark, data_dir), params), CLEAN_HISTORY)
 
@@ -78,11 +79,13 @@ def bronze_rows(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT)
 
 
 def silver_rows(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Silver rows (bronze rows with a job id, time to fill and the missing-open-date flag), not stored."""
     return conform(silver_jobs(bronze_rows(spark, data_dir, params), params), SILVER)
 
 
 def star(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, normalize_all_keys: bool = False) -> Star:
-    """Build silver, the dimensions and the fact for analysis, without storing them."""
+    """Build silver, the dimensions and the fact for analysis, without storing
+    them; returns a ``Star`` that reports accept as ``source``."""
     return build_star(silver_rows(spark, data_dir, params), params, normalize_all_keys)
 
 
