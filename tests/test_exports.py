@@ -36,3 +36,15 @@ def test_partitioned_export_rerun_leaves_same_table(spark):
     once = spark_rows(X.partitioned_fact_export(spark, sf))
     twice = spark_rows(X.partitioned_fact_export(spark, sf))
     assert once == twice
+
+
+def test_csv_scan_records_file_order(spark, tmp_path):
+    from hirelake.operators.dedup import keep_first
+    from hirelake.sources.csv import csv_scan
+
+    # Made-up export: job 7 is written twice; the first line in file order wins.
+    path = tmp_path / "export.csv"
+    path.write_text("job_id,title\n7,first\n8,other\n7,second\n,no id\n")
+    rows = csv_scan(spark, str(path), ["job_id", "title"], na_values=("", "NA"), with_source_order=True)
+    firsts = keep_first(rows, ["job_id"], ["src_order"]).select("job_id", "title").collect()
+    assert sorted((r[0] or "", r[1]) for r in firsts) == [("", "no id"), ("7", "first"), ("8", "other")]
