@@ -199,18 +199,20 @@ def unparseable_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_rejections(scan: DataFrame) -> DataFrame:
     """Every history line the cleaning discards, with the reason.
 
-    The first line per cleaned id comes from a grouped minimum, which reduces
-    a hot id map-side; the join back uses null-safe keys so all NULL ids count
-    as one id.
+    The first line per cleaned id comes from a grouped minimum, reduced
+    map-side. Lines with an id join back to it on the id, with AQE splitting
+    a hot id. All NULL-id lines count as one id; their first line is a scalar
+    minimum, so that group never lands in one join partition.
     """
-    typed = scan.withColumn("job_id", clean_job_id("job_id")).alias("line")
-    firsts = typed.groupBy("job_id").agg(F.min("line_no").alias("kept_line_no")).alias("first")
-    joined = typed.join(firsts, F.col("line.job_id").eqNullSafe(F.col("first.job_id")), "inner").select(
-        "line.line_no", "line.job_id", "first.kept_line_no", "line.title", "line.department", "line.location"
-    )
+    typed = scan.withColumn("job_id", clean_job_id("job_id"))
+    with_id = typed.where(F.col("job_id").isNotNull())
+    firsts = with_id.groupBy("job_id").agg(F.min("line_no").alias("kept_line_no"))
+    no_id = typed.where(F.col("job_id").isNull())
+    first_no_id = no_id.select(F.min("line_no")).scalar()
+    lines = with_id.join(firsts, "job_id").unionByName(no_id.withColumn("kept_line_no", first_no_id))
     missing = F.col("title").isNull() | F.col("department").isNull() | F.col("location").isNull()
     duplicate = F.col("line_no") != F.col("kept_line_no")
-    return joined.where(duplicate | missing).select(
+    return lines.where(duplicate | missing).select(
         "line_no",
         "job_id",
         F.when(duplicate, F.lit("duplicate_id")).otherwise(F.lit("missing_field")).alias("reason"),
