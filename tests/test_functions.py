@@ -153,3 +153,32 @@ def test_keep_first_and_latest_by(spark):
 def test_empty_and_all_null_inputs(spark, values):
     df = one_col(spark, values)
     assert df.select(python_title("v"), sql_initcap("v"), parse_timestamp("v")).where(F.col("v").isNotNull()).count() == 0
+
+
+def test_history_rejections_with_hot_null_and_repeated_ids(spark):
+    from hirelake.plans.audits import history_rejections
+    from hirelake.sources.history import history_scan
+
+    # Made-up export lines: most have no id, one id repeats many times, some lack a title.
+    rows = []
+    for n in range(1, 61):
+        job = None if n % 3 else ("7" if n % 2 else f"{n}.0")
+        title = None if n % 7 == 0 else "t"
+        rows.append((n, "x.csv", job, None, None, title, "d", "l", None, None, None, None))
+    schema = "line_no long, source_file string, " + ", ".join(
+        f"{c} string" for c in ("job_id", "internal_job_id", "absolute_url", "title", "department", "location",
+                                "company_name", "open_date", "close_date", "employment_type")
+    )
+    got = normalized(history_rejections(history_scan(spark.createDataFrame(rows, schema))).collect())
+    first = {}
+    for n, _, job, *_ in rows:
+        key = job[:-2] if job and job.endswith(".0") else job
+        first.setdefault(key, n)
+    expected = []
+    for n, _, job, _, _, title, *_ in rows:
+        key = job[:-2] if job and job.endswith(".0") else job
+        if first[key] != n:
+            expected.append((n, key, "duplicate_id", first[key]))
+        elif title is None:
+            expected.append((n, key, "missing_field", None))
+    assert got == normalized(expected)
