@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hirelake.config import checkpoint_root
+from hirelake.config import checkpoint_root, scratch_dir
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
@@ -18,6 +18,19 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as Parquet in the shared checkpoint folder and read it back.
+
+    The copy survives lost executors and is computed once. Later reads take
+    only the columns they need, and the planner knows the table's real size
+    when it chooses between a broadcast and a shuffle. Each call writes a new
+    folder, which is kept because the returned frame reads it lazily.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpoint_with_counts(df: DataFrame, counts: dict) -> tuple[DataFrame, dict]:
     """Checkpoint ``df`` and, in the same pass, count the rows matching each
     named condition of ``counts`` (a dict of name -> boolean Column)."""

@@ -3,6 +3,7 @@ silver job, and ids are dense."""
 
 import pytest
 
+from hirelake.operators.components import link_components
 from hirelake.plans import warehouse
 from tests.support import data_dir, spark_rows
 
@@ -31,3 +32,11 @@ def test_fact_matches_silver_and_ids_are_dense(spark):
     for key, d in s.dims.items():
         ids = sorted(r[0] for r in d.table.select(d.id_col).collect())
         assert ids == list(range(1, d.n_rows + 1)), key
+
+
+def test_long_chain_is_one_component(spark):
+    """A chain of 1,000 links contracts to its smallest node."""
+    chain = spark.range(1000).selectExpr("id + 1 as a", "id as b")
+    other = spark.createDataFrame([(5000, 5001), (5001, 5001), (None, 5002)], "a long, b long")
+    got = {r["node"]: r["component"] for r in link_components(chain.union(other)).collect()}
+    assert got == {**{n: 0 for n in range(1001)}, 5000: 5000, 5001: 5000}
