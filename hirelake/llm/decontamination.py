@@ -16,13 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.llm.bit_filter import bit_filter, may_match
 from hirelake.llm.words import NOT_ALPHANUMERIC, Words, lists, mix, run_hashes, signed, split_words, text_parts
 from hirelake.operators.lineage import staged
 from hirelake.sources.tables import read_table
 
 WINDOW = 13
 GRAM = 5
-FILTER_BITS = 24
 
 _SEEDS = "array<struct<key:bigint,at:int,size:int,around:array<bigint>>>"
 _SEED_TYPE = pa.list_(
@@ -56,8 +56,7 @@ def _seeds(words: Words, window: int, outside: int, known: np.ndarray | None = N
     at = winnow(words, window)
     keys = mix(run_hashes(words.hashes, gram)[at] + np.uint64(window))
     if known is not None:
-        slot = keys >> np.uint64(64 - FILTER_BITS)
-        hit = (known[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+        hit = may_match(known, keys)
         at, keys = at[hit], keys[hit]
     row = np.searchsorted(words.bounds, at, "right") - 1
     places = at[:, None] + np.arange(gram - window, window)
@@ -96,19 +95,6 @@ def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part["item_id"].slice(i, 1), seeds], names=["item_id", "seeds"])
 
 
-def _bit_filter(seeds: DataFrame) -> np.ndarray:
-    """A bit per possible leading part of a key, set where the benchmark has
-    one. Its size is fixed (2 MB), however large the benchmark."""
-    slot = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    rows = seeds.groupBy(F.shiftright(slot, 6).cast("int").alias("cell")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")
-    )
-    cells = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    found = rows.toPandas()
-    cells[found["cell"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64)
-    return cells.view(np.uint64)
-
-
 def mark_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Count the words of every document that lie in a benchmark window.
 
@@ -128,7 +114,7 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         "benchmark-seeds",
     )
     windows = sorted(r["size"] for r in items.select("size").distinct().collect())
-    known = spark.sparkContext.broadcast(_bit_filter(items))
+    known = spark.sparkContext.broadcast(bit_filter(items, "key"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_parts(batches, "text"):
