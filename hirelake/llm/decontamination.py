@@ -30,10 +30,10 @@ _SEED_TYPE = pa.list_(
 )
 
 
-def winnow(words: Words, window: int) -> np.ndarray:
-    """Positions of the k-grams that are smallest in some window of ``window``
+def winnow(words: Words, window: int, gram: int = GRAM) -> np.ndarray:
+    """Positions of the ``gram``-word runs that are smallest in some window of ``window``
     words of one text; ties are all kept, so equal windows agree."""
-    gram = min(GRAM, window)
+    gram = min(gram, window)
     grams, total = run_hashes(words.hashes, gram), len(words.hashes)
     left = np.repeat(words.bounds[1:], words.counts) - np.arange(total)  # words from here to the text's end
     whole = left[: max(0, total - window + 1)] >= window

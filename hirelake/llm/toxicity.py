@@ -174,6 +174,14 @@ def text_scorer(documents: DataFrame, labels: DataFrame):
     return score
 
 
+def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that score below ``CUT``, with all their columns."""
+    rows = documents.select(F.struct("*").alias("row"), "text")
+    row_type = rows.schema["row"].dataType.simpleString()
+    scored = rows.mapInArrow(text_scorer(documents, labels), f"row {row_type}, score double")
+    return scored.where(F.col("score") < CUT).select("row.*")
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document."""
     return toxicity_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
