@@ -13,6 +13,7 @@ from difflib import SequenceMatcher
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +24,8 @@ from hirelake.operators.lineage import staged
 from hirelake.sources.tables import read_table
 
 MIN_WORDS = 50  # a passage has more words than this
-SEED_WINDOW = 16  # equal runs of so many words always share a seed
-SEED = 6  # words in a seed
+SEED_WINDOW = 24  # equal runs of so many words always share a seed
+SEED = 8  # words in a seed
 GAP_COST = 0.1  # per word between two seeds, in either document
 MAX_GAP = 20  # words between aligned runs of one passage
 MIN_EQUAL = 0.8  # share of a passage's words that are equal
@@ -103,13 +104,22 @@ def align(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray) -> list[tu
     return found
 
 
-def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in text_parts(batches, "text"):
-        words = split_words(part["text"], NOT_ALPHANUMERIC, fold=True)
-        at = winnow(words, SEED_WINDOW, SEED)
-        row = np.searchsorted(words.bounds, at, "right") - 1
-        columns = [run_hashes(words.hashes, SEED)[at].view(np.int64), part["doc"].to_numpy()[row], (at - words.bounds[row]).astype(np.int32)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["seed", "doc", "at"])
+def _seeds(documents: DataFrame, shared: Broadcast | None = None) -> DataFrame:
+    """Seeds of every document, or those that the filter ``shared`` lets pass."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_parts(batches, "text"):
+            words = split_words(part["text"], NOT_ALPHANUMERIC, fold=True)
+            at = winnow(words, SEED_WINDOW, SEED)
+            seeds = run_hashes(words.hashes, SEED)[at]
+            if shared:
+                found = may_match(shared.value, seeds)
+                at, seeds = at[found], seeds[found]
+            row = np.searchsorted(words.bounds, at, "right") - 1
+            columns = [signed(seeds), part["doc"].to_numpy()[row], (at - words.bounds[row]).astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["seed", "doc", "at"])
+
+    return documents.mapInArrow(scan, "seed bigint, doc bigint, at int")
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,8 +130,12 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             x, y = seeds.field("at").to_numpy(), seeds.field("first_at").to_numpy()
             order = np.lexsort((y, x))
             a, b = (batch[c][i].values.to_numpy() for c in ("words", "first_words"))
-            for chain in chains(x[order], y[order]):
-                found += [(i, *p) for p in align(a, b, x[order][chain], y[order][chain])]
+            x, y, own = x[order], y[order], []
+            for chain in chains(x, y):
+                # A weaker chain within a passage that is already found adds nothing.
+                if not any(p[0] <= x[chain[0]] and x[chain[-1]] < p[1] for p in own):
+                    own += align(a, b, x[chain], y[chain])
+            found += [(i, *p) for p in sorted(set(own))]
         rows = np.array(found, np.int32).reshape(-1, 5)
         ids = [batch[c].take(pa.array(rows[:, 0])) for c in ("doc", "first_doc")]
         yield pa.RecordBatch.from_arrays([*ids, *(pa.array(rows[:, k]) for k in range(1, 5))], names=["doc", "first_doc", "start", "end", "first_start", "first_end"])
@@ -145,10 +159,11 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     keyed = documents.select(document_key().alias("doc"), "text").where("text is not null")
-    seeds = staged(keyed.mapInArrow(_seeds, "seed bigint, doc bigint, at int"), "passage-seeds")
     # One row per seed: the first document with it, however many have it.
-    first = seeds.groupBy("seed").agg(F.min(F.struct("doc", "at")).alias("first"), F.max("doc").alias("last")).where("last > first.doc")
-    shared = seeds.join(first.select("seed", F.col("first.doc").alias("first_doc"), F.col("first.at").alias("first_at")), "seed")
+    first = _seeds(keyed).groupBy("seed").agg(F.min(F.struct("doc", "at")).alias("first"), F.max("doc").alias("last"))
+    first = first.where("last > first.doc").select("seed", F.col("first.doc").alias("first_doc"), F.col("first.at").alias("first_at"))
+    first = staged(first, "passage-seeds")
+    shared = _seeds(keyed, spark.sparkContext.broadcast(bit_filter(first, "seed"))).join(first, "seed")
     pairs = shared.where("doc <> first_doc").groupBy("doc", "first_doc")
     pairs = pairs.agg(F.collect_list(F.struct("at", "first_at")).alias("seeds"))
     pairs = staged(pairs, "passage-pairs")
