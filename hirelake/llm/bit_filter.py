@@ -9,9 +9,12 @@ follow.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.operators.lineage import staged
+
 BITS = 24
 
 
@@ -30,3 +33,24 @@ def may_match(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which unsigned 64-bit keys can be among those of the filter."""
     slot = keys >> np.uint64(64 - BITS)
     return (cells[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+
+
+def split_by_key(rows: DataFrame, key: F.Column, keys: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those that can have a partner among ``keys``, which a
+    join must confirm, and those that surely have none. Long texts of rows
+    without a partner are thus never shuffled."""
+    cells = rows.sparkSession.sparkContext.broadcast(bit_filter(keys, column))
+
+    @F.pandas_udf("boolean")
+    def test(found: pd.Series) -> pd.Series:
+        return pd.Series(may_match(cells.value, found.to_numpy(np.int64).view(np.uint64)))
+
+    return rows.where(test(key)), rows.where(~test(key))
+
+
+def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not among ``ids``. Documents without
+    an id stay."""
+    ids = staged(ids.select("doc_id").distinct(), "dropped-ids")
+    maybe, kept = split_by_key(documents, F.xxhash64("doc_id"), ids.select(F.xxhash64("doc_id").alias("key")), "key")
+    return maybe.join(ids, "doc_id", "left_anti").select(*documents.columns).union(kept)

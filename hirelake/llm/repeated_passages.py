@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm.bit_filter import bit_filter, may_match
+from hirelake.llm.bit_filter import bit_filter, may_match, split_by_key
 from hirelake.llm.decontamination import winnow
 from hirelake.llm.words import NOT_ALPHANUMERIC, lists, run_hashes, signed, split_words, text_parts
 from hirelake.operators.lineage import staged
@@ -178,7 +178,9 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part["doc"], column], names=["doc", "words"])
 
     words = staged(keyed.mapInArrow(words_of, "doc bigint, words array<int>").dropDuplicates(["doc"]), "passage-words")
-    both = pairs.join(words, "doc").join(words.select(F.col("doc").alias("first_doc"), F.col("words").alias("first_words")), "first_doc")
+    # Both sides grow with the corpus, so neither is broadcast at any size.
+    first_words = words.select(F.col("doc").alias("first_doc"), F.col("words").alias("first_words"))
+    both = pairs.hint("merge").join(words, "doc").hint("merge").join(first_words, "first_doc")
     return both.mapInArrow(_passages, "doc bigint, first_doc bigint, start int, end int, first_start int, first_end int")
 
 
@@ -203,12 +205,15 @@ def drop_repeats(documents: DataFrame) -> DataFrame:
                 texts[i] = b"".join([*rest, text[at:]])
             yield pa.RecordBatch.from_arrays([part["row"], pa.array([t.decode() for t in texts], pa.string())], names=["row", "text"])
 
-    rows = documents.select(F.struct("*").alias("row"), document_key().alias("doc"), "text").join(spans, "doc", "left")
+    # Only documents that can have a passage to cut are joined with the spans.
+    rows = documents.select(F.struct("*").alias("row"), document_key().alias("doc"), "text")
     row_type = rows.schema["row"].dataType.simpleString()
-    changed = rows.where("spans is not null").select("row", "text", "spans").mapInArrow(cut, f"row {row_type}, text string")
+    maybe, untouched = split_by_key(rows, F.col("doc"), spans, "doc")
+    maybe = maybe.join(spans, "doc", "left").select("row", "text", "spans")
+    changed = maybe.where("spans is not null").mapInArrow(cut, f"row {row_type}, text string")
     new = {"text": F.col("text"), "n_chars": F.length("text").cast(documents.schema["n_chars"].dataType) if "n_chars" in documents.columns else None}
     changed = changed.select(*[new.get(c, F.col("row")[c]).alias(c) for c in documents.columns])
-    return rows.where("spans is null").select("row.*").union(changed)
+    return untouched.select("row.*").union(maybe.where("spans is null").select("row.*")).union(changed)
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
