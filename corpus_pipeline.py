@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelake.llm.bit_filter import without_ids
 from hirelake.llm.decontamination import contaminated, mark_contamination
 from hirelake.llm.mixing import BUDGET_SHARE, WEIGHTS, mix_sources, numbered_domain
 from hirelake.llm.near_duplicates import near_duplicates
@@ -27,7 +28,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return without_ids(docs, near_duplicates(docs).where("not kept"))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain benchmark text."""
     found = mark_contamination(docs, read_table(spark, data_dir, "benchmark")).where(contaminated())
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return without_ids(docs, found)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
