@@ -28,6 +28,7 @@ SEED_WINDOW = 24  # equal runs of so many words always share a seed
 SEED = 8  # words in a seed
 GAP_COST = 0.1  # per word between two seeds, in either document
 MAX_GAP = 20  # words between aligned runs of one passage
+MIN_RUN = 5  # equal words that let a passage go on after a change
 MIN_EQUAL = 0.8  # share of a passage's words that are equal
 
 
@@ -71,6 +72,27 @@ def chains(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
     return found
 
 
+def _equal_run(a: np.ndarray, b: np.ndarray) -> int:
+    """How many first words are equal."""
+    n = min(len(a), len(b))
+    differ = np.flatnonzero(a[:n] != b[:n])
+    return int(differ[0]) if len(differ) else n
+
+
+def _runs_beyond(a: np.ndarray, b: np.ndarray, i: int, j: int) -> list[list[int]]:
+    """Equal runs that go on after places ``i`` and ``j``, across small changes.
+    Their seeds may have led to another document."""
+    runs = []
+    while True:
+        near = a[i : i + 2 * MAX_GAP].tolist(), b[j : j + 2 * MAX_GAP].tolist()
+        best = SequenceMatcher(None, *near, autojunk=False).find_longest_match()
+        if best.size < MIN_RUN:
+            return runs
+        i, j = i + best.a, j + best.b
+        runs.append([i, j, _equal_run(a[i:], b[j:])])
+        i, j = i + runs[-1][2], j + runs[-1][2]
+
+
 def align(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int, int]]:
     """Align word arrays along one chain of matches. Returns the passages as
     (start, end) in ``a`` and in ``b``."""
@@ -84,14 +106,17 @@ def align(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray) -> list[tu
         back = 0
         while i - back > low[0] and j - back > low[1] and a[i - back - 1] == b[j - back - 1]:
             back += 1
-        n = min(len(a) - i, len(b) - j)
-        differ = np.flatnonzero(a[i : i + n] != b[j : j + n])
-        ahead = int(differ[0]) if len(differ) else n
+        ahead = _equal_run(a[i:], b[j:])
         gap = (i - back - low[0], j - back - low[1])
         if runs and 0 < min(gap) and max(gap) <= MAX_GAP:
             inner = SequenceMatcher(None, a[low[0] : i - back].tolist(), b[low[1] : j - back].tolist(), autojunk=False)
             runs += [[low[0] + m.a, low[1] + m.b, m.size] for m in inner.get_matching_blocks() if m.size]
         runs.append([i - back, j - back, back + ahead])
+    i, j, n = runs[-1]
+    runs += _runs_beyond(a, b, i + n, j + n)
+    i, j, _ = runs[0]
+    before = _runs_beyond(a[:i][::-1], b[:j][::-1], 0, 0)
+    runs = [[i - x - n, j - y - n, n] for x, y, n in reversed(before)] + runs
     found, first = [], 0
     for k in range(1, len(runs) + 1):
         if k < len(runs) and max(runs[k][0] - runs[k - 1][0], runs[k][1] - runs[k - 1][1]) - runs[k - 1][2] <= MAX_GAP:
