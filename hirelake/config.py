@@ -35,12 +35,14 @@ class RunParams:
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
-    """Pin the session clock to UTC and make sure checkpoints have a home.
+    """Pin the session clock to UTC, accept JSON objects that repeat a key, and
+    make sure checkpoints have a home.
 
     Every timestamp in the warehouse is a UTC wall-clock value, and parsing of
     offsets such as ``+02:00`` converts through the session time zone.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     checkpoint_root(spark)
     return spark
 
@@ -87,15 +89,6 @@ def warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for APIs that want a plain local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 # Session settings for large runs, applied only where the cluster leaves them
 # unset: adaptive execution coalesces small shuffle partitions and splits
 # skewed ones, and partitions aim at a few hundred megabytes each.

@@ -8,7 +8,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.config import RunParams
@@ -18,17 +18,11 @@ from hirelake.operators.dedup import keep_first, merge_by_priority
 from hirelake.operators.joins import bounded_broadcast
 from hirelake.operators.lineage import checkpoint_with_counts, reliable_checkpoint
 from hirelake.schemas import BRONZE, BRONZE_TEXT_COLUMNS
-from hirelake.sources.feed import is_valid, job_elements, parse_payloads
+from hirelake.sources.feed import explode_elements, is_valid, parse_payloads, typed_payloads
 
 
-def payload_validity(payloads: DataFrame) -> DataFrame:
-    """One row per distinct payload: board, fetch time and quarantine reason."""
-    parsed = parse_payloads(payloads)
-    return parsed.groupBy("payload_id").agg(
-        F.min("board_id").alias("board_id"),
-        F.min("fetched_at").alias("fetched_at"),
-        F.min("reason").alias("reason"),
-    )
+# Text that is a decimal number.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def current_payloads(validity: DataFrame, at) -> DataFrame:
@@ -69,24 +63,43 @@ def flatten_jobs(
     )
 
 
+def current_listings(payloads: DataFrame, at, max_broadcast_rows: int, newest: int = 3) -> DataFrame:
+    """Typed rows (see :func:`typed_payloads`) of each board's current listing.
+
+    Fetches are ranked on their narrow columns, and only each board's newest
+    ones are parsed. Boards without a valid payload among them go on to twice
+    as many older ones, until every board has one or none is left. Bodies are
+    filtered by payload id where they are read, never shuffled.
+    """
+    fetched = payloads.where((F.col("http_status") == 200) & (F.col("fetched_at") <= ntz(at)))
+    fetched = fetched.select("payload_id", "board_id", "fetched_at").distinct()
+    latest_first = Window.partitionBy("board_id").orderBy(F.col("fetched_at").desc(), F.col("payload_id").desc())
+    ranked = fetched.withColumn("rank", F.row_number().over(latest_first))
+    found, low, high = None, 0, newest
+    while True:
+        batch = ranked.where(F.col("rank") <= high).where(F.col("rank") > low)
+        if found is not None:
+            batch = batch.join(found.select("board_id").distinct(), "board_id", "left_anti")
+        batch, seen = checkpoint_with_counts(batch.select("payload_id"), {"n": F.lit(True)})
+        if found is not None and not seen["n"]:
+            return found
+        ids = bounded_broadcast(batch, seen["n"], max_broadcast_rows)
+        typed = typed_payloads(parse_payloads(payloads.join(ids, "payload_id", "left_semi"))).where(is_valid())
+        typed = reliable_checkpoint(typed)
+        chosen = current_payloads(typed.select("payload_id", "board_id", "fetched_at", "reason").distinct(), at)
+        listed = typed.join(chosen.select("payload_id"), "payload_id", "left_semi")
+        found = listed if found is None else found.unionByName(listed)
+        low, high = high, high + 2 * (high - low)
+
+
 def current_jobs(payloads: DataFrame, boards: DataFrame, params: RunParams = RunParams()) -> DataFrame:
     """Flatten each board's current listing into one row per listed job.
 
-    Validity is decided from one parse of every body, reduced to one small row
-    per payload and checkpointed. Only the chosen payloads (one per board, with
-    any repeated landings) are parsed again and exploded. Elements repeated within a payload stay.
-    Includes ``board_id`` and ``fetched_at`` beside the listed columns.
+    Repeated landings of a payload count once; elements repeated within it
+    stay. Includes ``board_id`` and ``fetched_at`` beside the listed columns.
     """
-    validity, seen = checkpoint_with_counts(payload_validity(payloads), {"valid": is_valid()})
-    chosen = current_payloads(validity, params.at)
-    # At most one payload per board is chosen, and never more than are valid.
-    chosen_ids = bounded_broadcast(chosen.select("payload_id"), seen["valid"], params.max_broadcast_rows)
-    # Checkpointing the few chosen rows keeps the optimizer from pushing the
-    # parse-based filters of the explode below the join onto every payload.
-    listed = reliable_checkpoint(payloads.join(chosen_ids, "payload_id", "left_semi"))
-    elements = job_elements(parse_payloads(listed))
-    n_boards = boards.count()
-    return flatten_jobs(elements, boards, params.at, n_boards, params.max_broadcast_rows)
+    elements = explode_elements(current_listings(payloads, params.at, params.max_broadcast_rows))
+    return flatten_jobs(elements, boards, params.at, boards.count(), params.max_broadcast_rows)
 
 
 def clean_history_rows(scan: DataFrame, params: RunParams = RunParams()) -> DataFrame:
@@ -152,7 +165,8 @@ def merge_bronze(current: DataFrame, cleaned: DataFrame) -> DataFrame:
         if f.name in BRONZE_TEXT_COLUMNS or f.name == "internal_job_id":
             c = na_to_null(c)
         if f.name == "internal_job_id":
-            c = c.try_cast("double")
+            # A cast alone would take Java's type suffixes, as in 12d.
+            c = F.when(c.rlike(NUMBER), c.try_cast("double"))
         cols.append(c.cast(f.dataType).alias(f.name))
     return first.select(*cols)
 

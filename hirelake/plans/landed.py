@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirelake.config import prepare_session, scratch_dir
+from hirelake.config import prepare_session
 from hirelake.operators.dedup import latest_by
 from hirelake.operators.lineage import reliable_checkpoint
 from hirelake.schemas import BRONZE, BRONZE_COLUMNS, conform
-from hirelake.sources.store import append_table, read_if_exists
+from hirelake.sources.store import append_table, read_if_exists, replace_table
 from hirelake.sources.tables import read_landed_jobs
 
 TRACKED = ("title", "department", "location", "company_name", "open_date", "close_date")
@@ -48,12 +48,12 @@ def versions(landed: DataFrame) -> DataFrame:
     changed = F.lit(False)
     for c in TRACKED:
         changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(w))
-    starts = rows.withColumn("__start", F.when(F.lag("ingested_at").over(w).isNull(), True).otherwise(changed))
+    starts = rows.withColumn("__start", F.when(F.row_number().over(w) == 1, True).otherwise(changed))
     numbered = starts.withColumn(
         "version", F.sum(F.col("__start").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
     grouped = numbered.groupBy("job_id", "version").agg(
-        F.min_by(F.struct(*TRACKED), F.col("ingested_at")).alias("__v"),
+        F.min(F.struct(*TRACKED)).alias("__v"),
         F.min("ingested_at").alias("valid_from"),
         F.count(F.lit(1)).alias("n_loads"),
     )
@@ -110,7 +110,5 @@ def upsert(batch: DataFrame, table_path: str) -> DataFrame:
     if existing is not None:
         kept = latest_state(existing).select(*BRONZE_COLUMNS).join(incoming.select("job_id"), "job_id", "left_anti")
         merged = incoming.unionByName(kept)
-    staging = scratch_dir(spark, "upsert-staging")
-    merged.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(table_path)
+    replace_table(merged, table_path)
     return spark.read.parquet(table_path)

@@ -90,7 +90,7 @@ payloads AS (
 ),
 payload_docs AS (
   SELECT *,
-    CASE WHEN http_status <> 200 THEN 'http_error'
+    CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http_error'
          WHEN body IS NULL OR length(body) = 0 THEN 'no_body'
          WHEN NOT json_valid(body) THEN 'bad_json'
          WHEN json_type(body::JSON) <> 'OBJECT' OR coalesce(json_type(body::JSON, '$.jobs'), '') <> 'ARRAY' THEN 'no_jobs'

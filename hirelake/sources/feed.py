@@ -30,16 +30,14 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     the first failed test of: HTTP 200, non-empty body, complete JSON, an
     object whose ``jobs`` key holds an array, a non-empty array.
     """
-    ok_status = F.col("http_status") == 200
+    ok_status = F.coalesce(F.col("http_status") == 200, F.lit(False))
     has_body = F.col("body").isNotNull() & (F.length("body") > 0)
-    # try_parse_json accepts trailing text after one complete value; an
-    # object or array body must also end with the bracket it opens.
-    trimmed = F.btrim(F.col("body"), F.lit(" \t\n\r"))
-    first, last = F.substring(trimmed, 1, 1), F.substring(trimmed, -1, 1)
-    closed = (
-        F.when(first == "{", last == "}").when(first == "[", last == "]").otherwise(F.lit(True))
-    )
-    doc = F.when(ok_status & has_body & closed, F.try_parse_json(F.col("body")))
+    # try_parse_json stops after one complete value. Within brackets the body
+    # must be exactly one element, so trailing text, a second value or an extra
+    # bracket is no complete JSON.
+    within = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    values = _vget(within, "$", "array<variant>")
+    doc = F.when(ok_status & has_body & (F.size(values) == 1), _vget(within, "$[0]", "variant"))
     parsed = payloads.withColumn("doc", doc)
     jobs = _vget(F.col("doc"), "$.jobs", "array<variant>")
     parsed = parsed.withColumn("jobs", jobs)

@@ -3,6 +3,7 @@ registered in the session catalog."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,25 @@ def register_table(spark: SparkSession, layer: str, name: str, path: str) -> Non
     spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
 
 
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace the Parquet table at ``path`` by ``df``, which may read from it.
+
+    The new version is written whole beside the old one, then both folders are
+    renamed. If the write fails, the old table is untouched. The old version
+    stays as ``<path>.replaced-<id>`` until the platform's retention removes it.
+    """
+    spark, run = df.sparkSession, uuid.uuid4().hex
+    new, old = f"{path}.new-{run}", f"{path}.replaced-{run}"
+    df.write.partitionBy(*partition_by).parquet(new)
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = to_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(to_path(path)) and not files.rename(to_path(path), to_path(old)):
+        raise OSError(f"could not move {path} to {old}; the new version is in {new}")
+    if not files.rename(to_path(new), to_path(path)):
+        files.rename(to_path(old), to_path(path))
+        raise OSError(f"could not move {new} to {path}")
+
+
 def materialize_table(
     df: DataFrame,
     layer: str,
@@ -35,19 +55,11 @@ def materialize_table(
     spark = df.sparkSession
     root = root or warehouse_root(spark)
     path = layer_path(root, layer, name)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    replace_table(df, path, partition_by)
     register_table(spark, layer, name, path)
     return spark.read.parquet(path)
 
 
-def table_scan(spark: SparkSession, table: str) -> DataFrame:
-    """Read a stored table of the catalog, such as ``silver.jobs_silver``."""
-    return spark.table(table)
-
-
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a query as a session view; it is recomputed on every read."""
     df.createOrReplaceTempView(name)
@@ -68,5 +80,8 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         df = reader.parquet(path)
         df.schema  # resolves the listing now
         return df
-    except AnalysisException:
+    except AnalysisException as missing:
+        # A folder without files has no table yet either.
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
