@@ -54,6 +54,7 @@ def key_month(c: Column | str) -> Column:
     return ((as_col(c) / 100).cast("int") % 100).cast("int")
 
 
-def epoch_seconds(c: Column | str) -> Column:
-    """Seconds since the epoch with microsecond precision, as a double."""
-    return F.unix_micros(as_col(c).cast("timestamp")) / F.lit(1_000_000.0)
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds from start to end with microsecond precision, as a double."""
+    micros = F.unix_micros(as_col(end).cast("timestamp")) - F.unix_micros(as_col(start).cast("timestamp"))
+    return micros / F.lit(1_000_000.0)

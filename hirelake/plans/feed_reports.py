@@ -8,79 +8,45 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake.config import RunParams, prepare_session
-from hirelake.functions.dates import epoch_seconds, ntz
+from hirelake.functions.dates import ntz, seconds_between
 from hirelake.operators.dedup import keep_first
-from hirelake.operators.joins import bounded_broadcast
-from hirelake.operators.lineage import checkpoint_with_counts, reliable_checkpoint
-from hirelake.plans.ingest import clean_history_rows, current_payloads
+from hirelake.operators.ids import sequential_ids_by
+from hirelake.operators.lineage import staged
+from hirelake.plans.ingest import clean_history_rows
 from hirelake.plans.warehouse import DEFAULT, _current_jobs, history_scan, star
-from hirelake.sources.feed import explode_elements, is_valid, parse_payloads, payload_summary, typed_payloads
+from hirelake.sources.feed import is_valid, job_ids, parse_payloads, payload_summary
 from hirelake.sources.tables import read_feed_payloads, read_job_boards
 
 
-def next_payload_after(spans: DataFrame, payloads: DataFrame, n_payloads: int, max_rows: int) -> DataFrame:
-    """Add ``delisted_at``: fetch time of the board's earliest payload strictly
-    after ``last_seen``.
+def listing_times(payloads: DataFrame) -> DataFrame:
+    """Add to each valid payload ``next_fetch``, its board's next later fetch
+    time, and ``is_current``, whether it is the board's current listing.
 
-    The payload times of each board form a short sorted list (one entry per
-    fetch), broadcast when their total count is within ``max_rows``, so each
-    span finds its successor locally. Beyond that the spans and payloads are
-    merged in one time-ordered window per board.
+    Only the distinct fetch times of a board are put in order.
     """
-    if n_payloads <= max_rows:
-        times = payloads.groupBy("board_id").agg(F.array_sort(F.collect_list("fetched_at")).alias("__times"))
-        joined = spans.join(F.broadcast(times), "board_id", "left")
-        after = F.filter(F.col("__times"), lambda t: t > F.col("last_seen"))
-        return joined.withColumn("delisted_at", F.array_min(after)).drop("__times")
-    marks = payloads.select("board_id", F.col("fetched_at").alias("__t"), F.lit(0).alias("__kind"), F.col("fetched_at").alias("__p"))
-    rows = spans.withColumn("__t", F.col("last_seen")).withColumn("__kind", F.lit(1)).withColumn("__p", F.lit(None).cast("timestamp_ntz"))
-    merged = rows.unionByName(marks, allowMissingColumns=True)
-    w = Window.partitionBy("board_id").orderBy("__t", "__kind").rowsBetween(1, Window.unboundedFollowing)
-    out = merged.withColumn("delisted_at", F.first("__p", ignorenulls=True).over(w)).where(F.col("__kind") == 1)
-    return out.drop("__t", "__kind", "__p")
+    times = payloads.groupBy("board_id", "fetched_at").agg(F.max("payload_id").alias("__newest"))
+    following = F.lead("fetched_at").over(Window.partitionBy("board_id").orderBy("fetched_at"))
+    times = times.withColumn("next_fetch", following)
+    is_current = F.col("next_fetch").isNull() & F.col("payload_id").eqNullSafe(F.col("__newest"))
+    return payloads.join(times, ["board_id", "fetched_at"], "left").withColumn("is_current", is_current).drop("__newest")
 
 
 def job_listing_spans(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
     """First and last listing, snapshots, current listing and delisting time
     of every (board, job) in valid payloads fetched up to ``at``."""
     prepare_session(spark)
-    # One parse of every body into typed job elements (bodies dropped),
-    # checkpointed; the validity of each payload and its listings derive from it.
-    typed = reliable_checkpoint(typed_payloads(parse_payloads(read_feed_payloads(spark, data_dir))))
-    summary = typed.groupBy("payload_id").agg(
-        F.min("board_id").alias("board_id"), F.min("fetched_at").alias("fetched_at"), F.min("reason").alias("reason")
-    )
-    in_window = is_valid() & (F.col("fetched_at") <= ntz(params.at))
-    valid, seen = checkpoint_with_counts(
-        summary.where(in_window).select("payload_id", "board_id", "fetched_at"), {"rows": F.lit(True)}
-    )
-    n_valid = seen["rows"]
-    elements = explode_elements(typed)
-    listings = elements.join(
-        bounded_broadcast(valid.select("payload_id"), n_valid, params.max_broadcast_rows), "payload_id", "left_semi"
-    ).select("board_id", F.col("id").cast("string").alias("job_id"), "payload_id", "fetched_at")
-    spans = listings.groupBy("board_id", "job_id").agg(
+    parsed = parse_payloads(read_feed_payloads(spark, data_dir)).where(is_valid() & (F.col("fetched_at") <= ntz(params.at)))
+    # One parse of every body, of which only the distinct job ids are kept.
+    listed = parsed.select("payload_id", "board_id", "fetched_at", F.array_distinct(job_ids()).alias("ids"))
+    listed = listing_times(staged(listed.dropDuplicates(["payload_id"]), "listed-ids"))
+    spans = listed.withColumn("job_id", F.explode("ids")).groupBy("board_id", "job_id")
+    return spans.agg(
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
-        F.count_distinct("payload_id").alias("n_snapshots"),
-    )
-    current = current_payloads(summary, params.at).select("payload_id")
-    listed_now = (
-        listings.join(F.broadcast(current), "payload_id", "left_semi")
-        .select("board_id", "job_id")
-        .distinct()
-        .withColumn("listed_now", F.lit(True))
-        .alias("now")
-    )
-    spans = spans.alias("s").join(
-        listed_now,
-        (F.col("s.board_id") == F.col("now.board_id")) & F.col("s.job_id").eqNullSafe(F.col("now.job_id")),
-        "left",
-    ).select("s.*", F.coalesce(F.col("now.listed_now"), F.lit(False)).alias("listed_now"))
-    spans = next_payload_after(spans, valid, n_valid, params.max_broadcast_rows)
-    return spans.select(
-        "board_id", "job_id", "first_seen", "last_seen", F.col("n_snapshots").cast("long"), "listed_now", "delisted_at"
-    )
+        F.count(F.lit(1)).alias("n_snapshots"),
+        F.bool_or("is_current").alias("listed_now"),
+        F.max_by("next_fetch", "fetched_at").alias("delisted_at"),
+    ).withColumn("job_id", F.col("job_id").cast("string"))
 
 
 def reopened_jobs(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
@@ -101,7 +67,7 @@ def reopened_jobs(spark: SparkSession, data_dir: str, params: RunParams = DEFAUL
 
 def stale_open_jobs(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, threshold_days: int = 180) -> DataFrame:
     """Open jobs at least ``threshold_days`` old that the current feed no longer lists."""
-    s = star(spark, data_dir, params)
+    s = star(spark, data_dir, params, keys=("company",))
     old = s.fact.where(
         (F.col("job_status") == "Open") & F.col("open_date_id").isNotNull() & (F.col("time_to_fill_days") >= threshold_days)
     )
@@ -134,19 +100,30 @@ def feed_history_overlap(spark: SparkSession, data_dir: str, params: RunParams =
 
 
 def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch-to-landing delay per board with exact percentiles and late landings."""
+    """Fetch-to-landing delay per board with exact percentiles and late landings.
+
+    Delays are numbered in order per board by range partitions, and only the
+    two next to each percentile are gathered, however many payloads a board has.
+    """
     prepare_session(spark)
     payloads = read_feed_payloads(spark, data_dir).groupBy("payload_id").agg(
         F.min("board_id").alias("board_id"), F.min("fetched_at").alias("fetched_at"), F.min("landed_at").alias("landed_at")
     )
-    delays = payloads.select("board_id", (epoch_seconds("landed_at") - epoch_seconds("fetched_at")).alias("delay"))
-    return delays.groupBy("board_id").agg(
+    # As a struct, a missing board id is a group like any other.
+    delays = staged(payloads.select(F.struct("board_id").alias("board"), seconds_between("fetched_at", "landed_at").alias("delay")), "delays")
+    stats = delays.groupBy("board").agg(
         F.count(F.lit(1)).alias("n_payloads"),
-        F.percentile("delay", F.lit(0.5)).alias("p50_delay_s"),
-        F.percentile("delay", F.lit(0.95)).alias("p95_delay_s"),
+        F.count("delay").alias("n"),
         F.max("delay").alias("max_delay_s"),
         F.count(F.when(F.col("delay") > 86_400, 1)).alias("n_late"),
     )
+    ordered, _ = sequential_ids_by(delays.where("delay is not null"), "board", "delay", "place")
+    shares = {"p50_delay_s": 0.5, "p95_delay_s": 0.95}
+    # A delay's weight in a percentile falls from 1 to 0 within one place of it.
+    weights = {name: 1 - F.abs(F.col("place") - 1 - share * (F.col("n") - 1)) for name, share in shares.items()}
+    near = ordered.join(stats.select("board", "n"), "board").where(F.greatest(*weights.values()) > 0)
+    found = near.groupBy("board").agg(*[F.sum(F.when(w > 0, w * F.col("delay"))).alias(name) for name, w in weights.items()])
+    return stats.join(found, "board", "left").select("board.board_id", "n_payloads", *shares, "max_delay_s", "n_late")
 
 
 def board_freshness(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:

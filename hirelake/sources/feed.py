@@ -122,13 +122,17 @@ def job_elements(parsed: DataFrame, keep: tuple[str, ...] = ("board_id", "fetche
     return explode_elements(typed_payloads(parsed, keep), keep)
 
 
+def job_ids() -> Column:
+    """The ids of all job elements of a parsed payload, in order."""
+    return F.transform(F.col("jobs"), lambda j: _vget(j, "$.id", "bigint"))
+
+
 def payload_summary(parsed: DataFrame) -> DataFrame:
     """One row per distinct payload_id with its validity and element counts.
 
     Copies of a payload share their body, so any copy describes it;
     ``n_landings`` counts the copies and ``first_landed_at`` is the earliest.
     """
-    ids = F.transform(F.col("jobs"), lambda j: _vget(j, "$.id", "bigint"))
     per_row = parsed.select(
         "payload_id",
         "board_id",
@@ -138,7 +142,7 @@ def payload_summary(parsed: DataFrame) -> DataFrame:
         "reason",
         body_length().alias("body_length"),
         F.coalesce(F.size("jobs"), F.lit(0)).cast("long").alias("n_jobs"),
-        F.coalesce(F.size(F.array_distinct(F.filter(ids, lambda x: x.isNotNull()))), F.lit(0))
+        F.coalesce(F.size(F.array_distinct(F.filter(job_ids(), lambda x: x.isNotNull()))), F.lit(0))
         .cast("long")
         .alias("n_distinct_ids"),
         _vget(F.col("doc"), "$.meta.total", "bigint").alias("declared_total"),

@@ -28,21 +28,23 @@ def test_matches_reference(spark, scale, name, job, sql):
     assert_same_rows(actual, expected, f"{name}@{scale}")
 
 
-def test_delisting_window_fallback_matches_broadcast(spark):
-    """The window-based successor lookup gives the same result as the
-    broadcast list lookup."""
+def test_listing_times_by_hand(spark):
+    """The next later fetch skips payloads of the same time, and of those the
+    larger id is the current listing."""
     import datetime as dt
 
     t = dt.datetime
-    spans = spark.createDataFrame(
-        [(1, "a", t(2025, 1, 2)), (1, "b", t(2025, 1, 5)), (2, "c", t(2025, 1, 1)), (1, None, t(2025, 1, 3))],
-        "board_id long, job_id string, last_seen timestamp_ntz",
-    )
     payloads = spark.createDataFrame(
-        [(1, t(2025, 1, 2)), (1, t(2025, 1, 3)), (1, t(2025, 1, 4)), (2, t(2025, 1, 1))],
-        "board_id long, fetched_at timestamp_ntz",
+        [(1, 1, t(2025, 1, 2)), (2, 1, t(2025, 1, 3)), (3, 1, t(2025, 1, 3)), (4, 1, t(2025, 1, 5)), (5, 1, t(2025, 1, 5)), (6, 2, t(2025, 1, 1))],
+        "payload_id long, board_id long, fetched_at timestamp_ntz",
     )
-    fast = spark_rows(FR.next_payload_after(spans, payloads, 4, 100))
-    slow = spark_rows(FR.next_payload_after(spans, payloads, 4, 0).select(*spans.columns, "delisted_at"))
-    assert fast == slow
-    assert dict(((r[0], r[1]), r[3]) for r in fast)[(1, "a")] == t(2025, 1, 3)
+    found = {r["payload_id"]: (r["next_fetch"], r["is_current"]) for r in FR.listing_times(payloads).collect()}
+    assert found == {
+        1: (t(2025, 1, 3), False),
+        2: (t(2025, 1, 5), False),
+        3: (t(2025, 1, 5), False),
+        4: (None, False),
+        5: (None, True),
+        6: (None, True),
+    }
+
