@@ -21,7 +21,7 @@ def approx_distinct_titles(
     spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, rsd: float = 0.01, source: Star | None = None
 ) -> DataFrame:
     """Per company: exact job count and an estimate of its distinct titles."""
-    s = source or star(spark, data_dir, params)
+    s = source or star(spark, data_dir, params, keys=("company", "title"))
     rows = s.with_names(keys=("company",))
     return rows.groupBy("company_name").agg(
         F.count(F.lit(1)).alias("n_jobs"),
@@ -39,7 +39,7 @@ def approx_time_to_fill_quantiles(
     """Per department: completed jobs and approximate 50th, 90th and 99th
     percentiles of duration, each a duration that occurs, with rank error of
     at most ``1 / accuracy``."""
-    s = source or star(spark, data_dir, params)
+    s = source or star(spark, data_dir, params, keys=("department",))
     closed = s.with_names(s.fact.where(F.col("duration_days").isNotNull()), ("department",))
     q = F.percentile_approx("duration_days", [0.5, 0.9, 0.99], accuracy)
     out = closed.groupBy("dept_name").agg(F.count(F.lit(1)).alias("n_closed"), q.alias("__q"))
@@ -82,7 +82,7 @@ def audit_sample(
     department (NULL included) is sampled at the same rate, reruns give the
     same sample whatever the partitioning, and no job appears twice.
     """
-    silver = (source or star(spark, data_dir, params)).silver
+    silver = (source or star(spark, data_dir, params, keys=())).silver
     scale = 1_000_000
     draw = F.pmod(F.xxhash64(F.col("job_id"), F.lit(seed)), F.lit(scale))
     return silver.where(draw < F.lit(int(fraction * scale))).select("job_id", "department", "title", "time_to_fill_days")
@@ -98,7 +98,7 @@ def requisition_groups(
     number shared by thousands of postings adds one edge per posting rather
     than a pair per two postings.
     """
-    silver = (source or star(spark, data_dir, params)).silver
+    silver = (source or star(spark, data_dir, params, keys=())).silver
     nodes = silver.select(F.col("job_id").alias("node"))
     edges = silver.select(
         F.col("job_id").alias("node"),
@@ -127,7 +127,7 @@ def requisition_fill_summary(
     or when no posting has an open date. A group shared by a third of all
     jobs is reduced map-side like any other.
     """
-    s = source or star(spark, data_dir, params)
+    s = source or star(spark, data_dir, params, keys=())
     groups = requisition_groups(spark, data_dir, params, source=s)
     jobs = s.silver.select("job_id", "open_date", "close_date").join(groups, "job_id")
     summary = jobs.groupBy("group_id").agg(

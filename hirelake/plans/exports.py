@@ -31,10 +31,11 @@ def partitioned_fact_export(
     month a job opened, replacing earlier contents, and read it back.
 
     Rows are clustered by the partition columns before the write so each
-    task writes few files, and readers filtering on a month prune the rest.
+    task writes few files, and large months are split over several tasks.
+    Readers filtering on a month prune the rest.
     """
     rows = partitioned_fact(star(spark, data_dir, params).fact)
-    clustered = rows.repartition("open_year", "open_month")
+    clustered = rows.hint("rebalance", "open_year", "open_month")
     stored = materialize_table(clustered, "gold", "fact_jobs_by_month", root, partition_by=("open_year", "open_month"))
     return stored.select(*FACT.fieldNames(), F.col("open_year").cast("int"), F.col("open_month").cast("int"))
 

@@ -143,9 +143,9 @@ def clean_history_rows(scan: DataFrame, params: RunParams = RunParams()) -> Data
 
 def merge_bronze(current: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Stack feed rows (by position) before history rows (by line number) and
-    keep the first row of each job id, NULL ids forming one group; a listed job
-    takes its whole feed row. Then empty and NA text becomes NULL and the ten
-    bronze columns take their declared types."""
+    keep the first row of each job id; a listed job takes its whole feed row.
+    Empty, NA and NULL ids form one group. Empty and NA text becomes NULL and
+    the ten bronze columns take their declared types."""
     feed = current.select(
         "job_id",
         F.col("internal_job_id").cast("string").alias("internal_job_id"),
@@ -158,6 +158,7 @@ def merge_bronze(current: DataFrame, cleaned: DataFrame) -> DataFrame:
         F.col("line_no").cast("long").alias("__o1"),
         F.lit(0).cast("long").alias("__o2"),
     )
+    feed, history = (rows.withColumn("job_id", na_to_null("job_id")) for rows in (feed, history))
     first = merge_by_priority([feed, history], "job_id", ["__o1", "__o2"])
     cols = []
     for f in BRONZE.fields:

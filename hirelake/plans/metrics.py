@@ -29,7 +29,7 @@ def avg_time_to_fill(
     spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, source: Star | None = None
 ) -> DataFrame:
     """The fill measures over all jobs, one row."""
-    return (source or star(spark, data_dir, params)).fact.agg(*fill_measures())
+    return (source or star(spark, data_dir, params, keys=())).fact.agg(*fill_measures())
 
 
 def _measures_by(s: Star, dim: str, name_col: str) -> DataFrame:
@@ -40,21 +40,21 @@ def time_to_fill_by_department(
     spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, source: Star | None = None
 ) -> DataFrame:
     """The fill measures per department name, NULL as its own group."""
-    return _measures_by(source or star(spark, data_dir, params), "department", "dept_name")
+    return _measures_by(source or star(spark, data_dir, params, keys=("department",)), "department", "dept_name")
 
 
 def time_to_fill_by_company(
     spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, source: Star | None = None
 ) -> DataFrame:
     """The fill measures per company name, NULL as its own group."""
-    return _measures_by(source or star(spark, data_dir, params), "company", "company_name")
+    return _measures_by(source or star(spark, data_dir, params, keys=("company",)), "company", "company_name")
 
 
 def time_to_fill_by_location(
     spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, source: Star | None = None
 ) -> DataFrame:
     """The fill measures per location name, NULL as its own group."""
-    return _measures_by(source or star(spark, data_dir, params), "location", "loc_name")
+    return _measures_by(source or star(spark, data_dir, params, keys=("location",)), "location", "loc_name")
 
 
 def _trend(s: Star, dim: str, name_col: str) -> DataFrame:
@@ -66,14 +66,14 @@ def department_trend(
     spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, source: Star | None = None
 ) -> DataFrame:
     """Hiring trend: the fill measures per department and month opened."""
-    return _trend(source or star(spark, data_dir, params), "department", "dept_name")
+    return _trend(source or star(spark, data_dir, params, keys=("department",)), "department", "dept_name")
 
 
 def location_trend(
     spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, source: Star | None = None
 ) -> DataFrame:
     """Hiring trend: the fill measures per location and month opened."""
-    return _trend(source or star(spark, data_dir, params), "location", "loc_name")
+    return _trend(source or star(spark, data_dir, params, keys=("location",)), "location", "loc_name")
 
 
 def time_to_fill_percentiles(
@@ -85,7 +85,7 @@ def time_to_fill_percentiles(
     holds one entry per distinct value, and durations are whole days, so a
     large department costs little memory.
     """
-    s = source or star(spark, data_dir, params)
+    s = source or star(spark, data_dir, params, keys=("department",))
     closed = s.with_names(s.fact.where(F.col("duration_days").isNotNull()), ("department",))
     return closed.groupBy("dept_name").agg(
         F.count(F.lit(1)).alias("n_closed"),
@@ -100,7 +100,7 @@ def fill_cohorts(
     spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, source: Star | None = None
 ) -> DataFrame:
     """Per month opened: jobs opened and jobs closed within 30, 60 and 90 days."""
-    fact = _open_parts((source or star(spark, data_dir, params)).fact.where(F.col("open_date_id").isNotNull()))
+    fact = _open_parts((source or star(spark, data_dir, params, keys=())).fact.where(F.col("open_date_id").isNotNull()))
     d = F.col("duration_days")
 
     def within(n: int):
@@ -125,7 +125,7 @@ def open_jobs_daily(
     daily deltas over the calendar. There is no join of days with jobs: each
     job produces at most two events, and the per-day sums are small.
     """
-    s = source or star(spark, data_dir, params)
+    s = source or star(spark, data_dir, params, keys=())
     silver = s.silver
     open_day = F.to_date("open_date")
     close_day = F.to_date("close_date")
@@ -170,7 +170,7 @@ def open_age_buckets(
     spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, source: Star | None = None
 ) -> DataFrame:
     """Open jobs on the as-of date by age bucket and department."""
-    s = source or star(spark, data_dir, params)
+    s = source or star(spark, data_dir, params, keys=("department",))
     open_jobs = s.fact.where((F.col("job_status") == "Open") & F.col("open_date_id").isNotNull())
     rows = s.with_names(open_jobs, ("department",)).withColumn("age_bucket", _age_bucket(F.col("time_to_fill_days")))
     return rows.groupBy("dept_name", "age_bucket").agg(F.count(F.lit(1)).alias("n_jobs"))
@@ -180,7 +180,7 @@ def weekly_openings(
     spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, source: Star | None = None
 ) -> DataFrame:
     """Jobs opened per ISO week, keyed by ISO week-year and week number."""
-    fact = (source or star(spark, data_dir, params)).fact.where(F.col("open_date_id").isNotNull())
+    fact = (source or star(spark, data_dir, params, keys=())).fact.where(F.col("open_date_id").isNotNull())
     day = F.to_date(F.col("open_date_id").cast("string"), "yyyyMMdd")
     rows = fact.select(
         F.extract(F.lit("YEAROFWEEK"), day).cast("int").alias("iso_year"),
@@ -201,7 +201,7 @@ def openings_year_over_year(
     spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, source: Star | None = None
 ) -> DataFrame:
     """Jobs opened per department and year beside the previous year's count."""
-    yearly = _opened_by(source or star(spark, data_dir, params), "department", "dept_name", "open_year")
+    yearly = _opened_by(source or star(spark, data_dir, params, keys=("department",)), "department", "dept_name", "open_year")
     w = Window.partitionBy("dept_name").orderBy("open_year")
     prev_year = F.lag("open_year").over(w)
     prev = F.when(prev_year == F.col("open_year") - 1, F.lag("n_opened").over(w))
@@ -213,7 +213,7 @@ def monthly_openings_running_total(
     spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, source: Star | None = None
 ) -> DataFrame:
     """Jobs opened per department and month with the department's running total."""
-    monthly = _opened_by(source or star(spark, data_dir, params), "department", "dept_name", "open_year", "open_month")
+    monthly = _opened_by(source or star(spark, data_dir, params, keys=("department",)), "department", "dept_name", "open_year", "open_month")
     w = Window.partitionBy("dept_name").orderBy("open_year", "open_month").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -223,10 +223,16 @@ def monthly_openings_running_total(
 def company_hiring_rank(
     spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, source: Star | None = None
 ) -> DataFrame:
-    """Companies ranked by jobs opened in each year; ties share a rank."""
-    yearly = _opened_by(source or star(spark, data_dir, params), "company", "company_name", "open_year")
-    w = Window.partitionBy("open_year").orderBy(F.col("n_opened").desc())
-    return yearly.select("open_year", "company_name", "n_opened", F.rank().over(w).cast("int").alias("hiring_rank"))
+    """Companies ranked by jobs opened in each year; ties share a rank.
+
+    Ranks come from the number of companies per year and count, so no task
+    holds all companies of a year.
+    """
+    yearly = _opened_by(source or star(spark, data_dir, params, keys=("company",)), "company", "company_name", "open_year")
+    tied = yearly.groupBy("open_year", "n_opened").agg(F.count(F.lit(1)).alias("n"))
+    larger = Window.partitionBy("open_year").orderBy(F.col("n_opened").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = tied.select("open_year", "n_opened", (1 + F.coalesce(F.sum("n").over(larger), F.lit(0))).cast("int").alias("hiring_rank"))
+    return yearly.join(ranks, ["open_year", "n_opened"]).select("open_year", "company_name", "n_opened", "hiring_rank")
 
 
 def top_titles(
@@ -234,28 +240,27 @@ def top_titles(
 ) -> DataFrame:
     """The ``k`` most frequent normalised titles, ties at the cut kept.
 
-    The cut is the k-th largest count, found with a distributed top-k; only
-    titles at or above it are ranked, so no task ever sorts every title.
+    The cut is the k-th largest count, found with a distributed top-k. The
+    counts above it, at most ``k`` titles, give every rank, so no task ever
+    sorts all tied titles.
     """
-    s = source or star(spark, data_dir, params)
+    s = source or star(spark, data_dir, params, keys=("title",))
     counts = (
         s.fact.where(F.col("title_id").isNotNull())
         .groupBy("title_id")
         .agg(F.count(F.lit(1)).alias("n_jobs"))
     )
     top = counts.orderBy(F.col("n_jobs").desc()).limit(k)
-    cut = top.select(F.min("n_jobs")).scalar()
-    kept = counts.where(F.col("n_jobs") >= cut)
-    named = s.with_names(kept, ("title",))
     rank = F.rank().over(Window.orderBy(F.col("n_jobs").desc()))
-    return named.select("title_name", "n_jobs", rank.cast("int").alias("title_rank"))
+    ranks = top.select("n_jobs", rank.cast("int").alias("title_rank")).distinct()
+    return s.with_names(counts.join(F.broadcast(ranks), "n_jobs"), ("title",)).select("title_name", "n_jobs", "title_rank")
 
 
 def weekend_openings_share(
     spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, source: Star | None = None
 ) -> DataFrame:
     """Share of jobs per department opened on a weekend day of the calendar."""
-    s = source or star(spark, data_dir, params)
+    s = source or star(spark, data_dir, params, keys=("department",))
     dated = join_date_roles(s.fact, s.dim_date).where(F.col("open_is_weekend").isNotNull())
     out = s.with_names(dated, ("department",)).groupBy("dept_name").agg(
         F.count(F.lit(1)).alias("n_opened"), F.count(F.when(F.col("open_is_weekend"), 1)).alias("n_weekend")

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hirelake.config import RunParams
 from hirelake.functions.dates import date_key, ntz, whole_days
@@ -104,30 +105,25 @@ def build_fact(
 
     Title and company find their ids through their normalised names.
     Department and location match the dimension name exactly as stored, so a
-    stored 'IT' misses 'It', unless ``normalize_all_keys`` is set. Date keys
-    are yyyymmdd integers, kept even outside the calendar.
+    stored 'IT' misses 'It', unless ``normalize_all_keys`` is set. Ids of
+    dimensions that are not in ``dims`` are left out. Date keys are yyyymmdd
+    integers, kept even outside the calendar.
     """
     limit = params.max_broadcast_rows
     f = silver
-    for key in ("title", "company"):
-        d = dims[key]
-        f = _lookup(f, NAME_DIMENSIONS[key][0], d.mapping, "raw", d.n_mapping_rows, limit)
-    for key in ("department", "location"):
-        d = dims[key]
+    for key, d in dims.items():
         source = NAME_DIMENSIONS[key][0]
-        if normalize_all_keys:
+        if normalize_all_keys or key in ("title", "company"):
             f = _lookup(f, source, d.mapping, "raw", d.n_mapping_rows, limit)
         else:
             f = _lookup(f, source, d.table, d.name_col, d.n_rows, limit)
+    missing = {id_col for key, (_, id_col, _) in NAME_DIMENSIONS.items() if key not in dims}
     closed = F.col("close_date").isNotNull()
     return conform(
         f.select(
             "job_id",
             "internal_job_id",
-            "title_id",
-            "dept_id",
-            "loc_id",
-            "company_id",
+            *[dims[key].id_col for key in dims],
             date_key("open_date").alias("open_date_id"),
             date_key("close_date").alias("close_date_id"),
             F.when(closed, F.lit("Closed")).otherwise(F.lit("Open")).alias("job_status"),
@@ -136,7 +132,7 @@ def build_fact(
                 "duration_days"
             ),
         ),
-        FACT,
+        StructType([field for field in FACT if field.name not in missing]),
     )
 
 
@@ -163,10 +159,17 @@ class Star:
         return out
 
 
-def build_star(silver: DataFrame, params: RunParams = RunParams(), normalize_all_keys: bool = False) -> Star:
-    """Checkpoint silver once, then derive every dimension and the fact from it."""
+def build_star(
+    silver: DataFrame,
+    params: RunParams = RunParams(),
+    normalize_all_keys: bool = False,
+    keys: tuple[str, ...] = tuple(NAME_DIMENSIONS),
+) -> Star:
+    """Checkpoint silver once, then derive the calendar, the fact and the name
+    dimensions in ``keys`` from it. The fact has the ids of these only."""
     silver = reliable_checkpoint(silver)
-    dims = name_dimensions(silver, NAME_DIMENSIONS, params.max_broadcast_rows)
+    specs = {key: NAME_DIMENSIONS[key] for key in keys}
+    dims = name_dimensions(silver, specs, params.max_broadcast_rows) if keys else {}
     dim_date = calendar_dimension(silver, params)
     fact = build_fact(silver, dims, params, normalize_all_keys)
     return Star(silver, dims, dim_date, fact, params)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from hirelake.config import RunParams, prepare_session
 from hirelake.plans.ingest import clean_history_rows, current_jobs, merge_bronze, silver_jobs
-from hirelake.plans.star import Star, build_star, calendar_bounds, calendar_dimension
-from hirelake.schemas import BRONZE, CLEAN_HISTORY, CURRENT_JOBS, DIM_DATE, FACT, SILVER, conform
+from hirelake.plans.star import NAME_DIMENSIONS, Star, build_star, calendar_bounds, calendar_dimension
+from hirelake.schemas import BRONZE, CLEAN_HISTORY, CURRENT_JOBS, DIM_DATE, SILVER, conform
 from hirelake.sources.feed import job_elements, parse_payloads
 from hirelake.sources.history import history_scan as scan_history_rows
 from hirelake.sources.store import materialize_table
@@ -83,10 +83,17 @@ def silver_rows(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT)
     return conform(silver_jobs(bronze_rows(spark, data_dir, params), params), SILVER)
 
 
-def star(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, normalize_all_keys: bool = False) -> Star:
-    """Build silver, the dimensions and the fact for analysis, without storing
-    them; returns a ``Star`` that reports accept as ``source``."""
-    return build_star(silver_rows(spark, data_dir, params), params, normalize_all_keys)
+def star(
+    spark: SparkSession,
+    data_dir: str,
+    params: RunParams = DEFAULT,
+    normalize_all_keys: bool = False,
+    keys: tuple[str, ...] = tuple(NAME_DIMENSIONS),
+) -> Star:
+    """Build silver, the dimensions in ``keys`` and the fact for analysis,
+    without storing them. With all dimensions, the returned ``Star`` serves
+    every report as its ``source``."""
+    return build_star(silver_rows(spark, data_dir, params), params, normalize_all_keys, keys)
 
 
 def load_bronze(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, root: str | None = None) -> DataFrame:
@@ -100,7 +107,7 @@ def build_silver(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT
 
 
 def _dimension(spark, data_dir, key: str, table: str, params: RunParams, root) -> DataFrame:
-    s = star(spark, data_dir, params)
+    s = star(spark, data_dir, params, keys=(key,))
     return materialize_table(s.dim(key), "gold", table, root)
 
 
@@ -176,7 +183,7 @@ def join_date_roles(fact: DataFrame, calendar: DataFrame) -> DataFrame:
             F.col("date_id").alias(f"{role}_date_id"), *[F.col(a).alias(f"{role}_{a}") for a in attrs]
         )
         out = out.join(F.broadcast(side), f"{role}_date_id", "left")
-    return out.select(*FACT.fieldNames(), *[f"{r}_{a}" for r in ("open", "close") for a in attrs])
+    return out.select(*fact.columns, *[f"{r}_{a}" for r in ("open", "close") for a in attrs])
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, root: str | None = None) -> DataFrame:

@@ -183,13 +183,23 @@ def test_department_imputation_covers_unmatched_jobs(spark):
     sf = data_dir(SCALE)
     out = M.department_imputation(spark, sf)
     n_unmatched = duck(SCALE).execute(
-        MS.CORE_CTES + "SELECT count(*) FROM fact_jobs f JOIN silver s USING (job_id) WHERE f.dept_id IS NULL AND s.title IS NOT NULL"
+        MS.CORE_CTES + "SELECT count(*) FROM fact_jobs f JOIN silver s USING (job_id) WHERE f.dept_id IS NULL"
     ).fetchall()[0][0]
     rows = out.collect()
     assert len(rows) == n_unmatched
     assert all(r["predicted_department"] is not None and 0 < r["confidence"] <= 1 for r in rows)
 
 
+def test_untitled_jobs_get_the_usual_department(spark):
+    # Made-up jobs: three of five known ones are in Sales.
+    known = [("1", "seller", "Sales"), ("2", "seller", "Sales"), ("3", None, "Sales"), ("4", "coder", "It"), ("5", "coder", "It")]
+    known = spark.createDataFrame(known, "job_id string, title string, dept_name string")
+    unknown = spark.createDataFrame([("6", None, None), ("7", "coder", "IT")], "job_id string, title string, department string")
+    found = {r["job_id"]: (r["predicted_department"], r["confidence"]) for r in M.impute_departments(known, unknown).collect()}
+    assert found["6"] == ("Sales", 0.6)
+    assert found["7"][0] == "It"
+
+
 def test_requisition_fill_summary_matches_brute_force(spark):
     sf = data_dir(SCALE)
     got = {r["group_id"]: r for r in A.requisition_fill_summary(spark, sf).collect()}

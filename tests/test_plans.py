@@ -6,6 +6,8 @@ import io
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from hirelake.plans import analytics, audits, exports, feed_reports, landed, metrics, models, warehouse
 from tests.support import data_dir
 
@@ -85,3 +87,24 @@ def test_fact_lookups_do_not_shuffle_the_fact(spark):
     text = plan_text(metrics.time_to_fill_by_department(spark, data_dir("sf0.001")))
     assert "SortMergeJoin" not in text
     assert text.count("BroadcastHashJoin LeftOuter") == 5
+
+
+def test_missing_ids_merge_into_one_bronze_row(spark):
+    """An id of NA text counts as missing before the first row of each id is kept."""
+    from hirelake.plans.ingest import merge_bronze
+    from hirelake.schemas import BRONZE
+
+    # Made-up history lines: ids NULL, NA and a real one.
+    lines = spark.createDataFrame([(1, "NA", "first"), (2, None, "second"), (3, "7", "third")], "line_no long, job_id string, title string")
+    history = lines.select("line_no", *[c if c in lines.columns else F.lit(None).cast("string").alias(c) for c in BRONZE.fieldNames()])
+    feed = history.withColumns({"position": F.lit(0), "payload_id": F.lit(0)}).where("false")
+    assert {(r["job_id"], r["title"]) for r in merge_bronze(feed, history).collect()} == {(None, "first"), ("7", "third")}
+
+
+def test_overall_measures_need_no_dimension(spark):
+    """A report over all jobs builds no name dimension and joins nothing."""
+    from hirelake.plans.warehouse import star
+
+    overall = star(spark, data_dir("sf0.001"), keys=())
+    assert overall.dims == {}
+    assert "Join" not in overall.fact._jdf.queryExecution().optimizedPlan().toString()
