@@ -25,6 +25,7 @@ from hirelake.sources.tables import read_table
 
 TEMPLATE_PAGES = 10  # a host needs so many pages before equal text counts as template
 FLUSH_HOSTS = 2000  # hosts whose trees a task holds before it hands them on
+HOST_PARTS = 64  # groups that the trees of one host are merged in first
 
 # Elements that never hold main text, and words in class and id names that mark such regions.
 ASIDE_TAGS = frozenset("head nav header footer aside form button select textarea noscript template iframe svg dialog menu".split())
@@ -193,7 +194,7 @@ def _induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _merge_host(table: pa.Table) -> pa.Table:
     tree = None
-    for packed in table["tree"].to_pylist():
+    for packed in sorted(table["tree"].to_pylist()):
         part = Node.unpack(json.loads(packed))
         tree = part if tree is None else merge(tree, part)
     return pa.table({"host": table["host"][:1], "tree": [json.dumps(tree.pack())]})
@@ -210,8 +211,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     pages = pages.select("page_id", "url", url_host("url").alias("host"), "html")
     found = pages.where("host is not null and html is not null").select("host", "html")
-    templates = found.mapInArrow(_induce, "host string, tree string").groupBy("host").applyInArrow(_merge_host, "host string, tree string")
-    templates = staged(templates, "page-templates")
+    # Every task that read pages of a large host hands on a tree, so these are merged in two steps.
+    trees = found.mapInArrow(_induce, "host string, tree string")
+    parts = trees.groupBy("host", F.pmod(F.xxhash64("tree"), F.lit(HOST_PARTS))).applyInArrow(_merge_host, "host string, tree string")
+    templates = staged(parts.groupBy("host").applyInArrow(_merge_host, "host string, tree string"), "page-templates")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str | None, Node | None] = {None: None}
