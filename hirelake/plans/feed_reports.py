@@ -20,15 +20,19 @@ from hirelake.sources.tables import read_feed_payloads, read_job_boards
 
 def listing_times(payloads: DataFrame) -> DataFrame:
     """Add to each valid payload ``next_fetch``, its board's next later fetch
-    time, and ``is_current``, whether it is the board's current listing.
+    time, ``next_payload_at``, the fetch time of the next payload (of the same
+    time, the one with the next id), and ``is_current``, whether it is the
+    board's current listing.
 
     Only the distinct fetch times of a board are put in order.
     """
     times = payloads.groupBy("board_id", "fetched_at").agg(F.max("payload_id").alias("__newest"))
     following = F.lead("fetched_at").over(Window.partitionBy("board_id").orderBy("fetched_at"))
     times = times.withColumn("next_fetch", following)
-    is_current = F.col("next_fetch").isNull() & F.col("payload_id").eqNullSafe(F.col("__newest"))
-    return payloads.join(times, ["board_id", "fetched_at"], "left").withColumn("is_current", is_current).drop("__newest")
+    is_newest = F.col("payload_id").eqNullSafe(F.col("__newest"))
+    timed = payloads.join(times, ["board_id", "fetched_at"], "left")
+    timed = timed.withColumn("next_payload_at", F.when(is_newest, F.col("next_fetch")).otherwise(F.col("fetched_at")))
+    return timed.withColumn("is_current", F.col("next_fetch").isNull() & is_newest).drop("__newest")
 
 
 def job_listing_spans(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:

@@ -141,6 +141,20 @@ def clean_history_rows(scan: DataFrame, params: RunParams = RunParams()) -> Data
     )
 
 
+def typed_bronze() -> list[Column]:
+    """The ten bronze columns in their declared types; empty and NA text is NULL."""
+    cols = []
+    for f in BRONZE.fields:
+        c = F.col(f.name)
+        if f.name in BRONZE_TEXT_COLUMNS or f.name == "internal_job_id":
+            c = na_to_null(c.cast("string"))
+        if f.name == "internal_job_id":
+            # A cast alone would take Java's type suffixes, as in 12d.
+            c = F.when(c.rlike(NUMBER), c.try_cast("double"))
+        cols.append(c.cast(f.dataType).alias(f.name))
+    return cols
+
+
 def merge_bronze(current: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Stack feed rows (by position) before history rows (by line number) and
     keep the first row of each job id; a listed job takes its whole feed row.
@@ -159,17 +173,7 @@ def merge_bronze(current: DataFrame, cleaned: DataFrame) -> DataFrame:
         F.lit(0).cast("long").alias("__o2"),
     )
     feed, history = (rows.withColumn("job_id", na_to_null("job_id")) for rows in (feed, history))
-    first = merge_by_priority([feed, history], "job_id", ["__o1", "__o2"])
-    cols = []
-    for f in BRONZE.fields:
-        c = F.col(f.name)
-        if f.name in BRONZE_TEXT_COLUMNS or f.name == "internal_job_id":
-            c = na_to_null(c)
-        if f.name == "internal_job_id":
-            # A cast alone would take Java's type suffixes, as in 12d.
-            c = F.when(c.rlike(NUMBER), c.try_cast("double"))
-        cols.append(c.cast(f.dataType).alias(f.name))
-    return first.select(*cols)
+    return merge_by_priority([feed, history], "job_id", ["__o1", "__o2"]).select(*typed_bronze())
 
 
 def silver_jobs(bronze: DataFrame, params: RunParams = RunParams()) -> DataFrame:

@@ -266,3 +266,24 @@ def weekend_openings_share(
         F.count(F.lit(1)).alias("n_opened"), F.count(F.when(F.col("open_is_weekend"), 1)).alias("n_weekend")
     )
     return out.withColumn("weekend_share", (F.col("n_weekend") / F.col("n_opened")).cast("double"))
+
+
+def time_to_fill_survival(
+    spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, source: Star | None = None
+) -> DataFrame:
+    """Share of jobs still unfilled by days since opening, per department (the
+    Kaplan-Meier estimate). Open jobs count for as long as they have been open."""
+    s = source or star(spark, data_dir, params, keys=("department",))
+    dated = s.fact.where(F.col("open_date_id").isNotNull() & (F.col("time_to_fill_days") >= 0))
+    days = s.with_names(dated).groupBy("dept_name", F.col("time_to_fill_days").cast("int").alias("days_open"))
+    days = days.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("job_status") == "Closed").alias("n_filled"))
+    # One row per department and day from here on.
+    by_day = Window.partitionBy("dept_name").orderBy("days_open")
+    longer = Window.partitionBy("dept_name").orderBy(F.col("days_open").desc())
+    days = days.withColumn("n_at_risk", F.sum("n").over(longer))
+    # Only a department's last day can have all jobs at risk filled.
+    left = 1 - F.col("n_filled") / F.col("n_at_risk")
+    share = F.when(left == 0, 0.0).otherwise(F.exp(F.sum(F.ln(left)).over(by_day)))
+    return days.withColumn("share_unfilled", share).where("n_filled > 0").select(
+        "dept_name", "days_open", "n_at_risk", "n_filled", "share_unfilled"
+    )

@@ -109,3 +109,19 @@ FISCAL_CALENDAR_JULY_SQL = CORE_CTES + """SELECT * REPLACE (
   CAST(CASE WHEN calendar_month >= 7 THEN calendar_year + 1 ELSE calendar_year END AS INTEGER) AS fiscal_year,
   CAST(CASE WHEN calendar_month >= 7 THEN (calendar_month - 7) // 3 + 1 ELSE (calendar_month - 1) // 3 + 3 END AS INTEGER) AS fiscal_quarter)
 FROM dim_date"""
+
+TIME_TO_FILL_SURVIVAL_SQL = CORE_CTES + """, j AS (
+  SELECT d.dept_name, CAST(time_to_fill_days AS INTEGER) AS days_open, job_status FROM fact_jobs LEFT JOIN dim_department d USING (dept_id)
+  WHERE open_date_id IS NOT NULL AND time_to_fill_days >= 0),
+filled AS (SELECT dept_name, days_open, count(*) AS n_filled FROM j WHERE job_status = 'Closed' GROUP BY ALL),
+risk AS (
+  SELECT f.dept_name, f.days_open, count(*) AS n_at_risk, any_value(f.n_filled) AS n_filled
+  FROM filled f JOIN j ON f.dept_name IS NOT DISTINCT FROM j.dept_name AND j.days_open >= f.days_open GROUP BY f.dept_name, f.days_open)
+SELECT *, product(1 - n_filled / n_at_risk) OVER (PARTITION BY dept_name ORDER BY days_open) AS share_unfilled FROM risk"""
+
+JOB_DETAILS_SQL = CORE_CTES + """SELECT f.job_id, t.title_name, d.dept_name, l.loc_name, c.company_name,
+  CAST(strptime(lpad(CAST(open_date_id AS VARCHAR), 8, '0'), '%Y%m%d') AS DATE) AS open_date,
+  CAST(strptime(lpad(CAST(close_date_id AS VARCHAR), 8, '0'), '%Y%m%d') AS DATE) AS close_date,
+  job_status, time_to_fill_days, duration_days
+FROM fact_jobs f LEFT JOIN dim_title t USING (title_id) LEFT JOIN dim_department d USING (dept_id)
+LEFT JOIN dim_location l USING (loc_id) LEFT JOIN dim_company c USING (company_id)"""

@@ -20,7 +20,7 @@ from hirelake.plans.star import NAME_DIMENSIONS, Star, build_star, calendar_boun
 from hirelake.schemas import BRONZE, CLEAN_HISTORY, CURRENT_JOBS, DIM_DATE, SILVER, conform
 from hirelake.sources.feed import job_elements, parse_payloads
 from hirelake.sources.history import history_scan as scan_history_rows
-from hirelake.sources.store import materialize_table
+from hirelake.sources.store import materialize_table, materialize_view
 from hirelake.sources.tables import read_feed_payloads, read_job_boards, read_table, spread
 
 DEFAULT = RunParams()
@@ -226,3 +226,22 @@ def build_warehouse(spark: SparkSession, data_dir: str, params: RunParams = DEFA
     store(conform(s.dim_date, DIM_DATE), "gold", "dim_date")
     store(s.fact, "gold", "fact_jobs")
     return spark.createDataFrame(counts, "table_name string, row_count long")
+
+
+# A date key is a yyyymmdd integer.
+JOB_DETAILS = """SELECT f.job_id, t.title_name, d.dept_name, l.loc_name, c.company_name,
+  make_date(f.open_date_id div 10000, f.open_date_id div 100 % 100, f.open_date_id % 100) AS open_date,
+  make_date(f.close_date_id div 10000, f.close_date_id div 100 % 100, f.close_date_id % 100) AS close_date,
+  f.job_status, f.time_to_fill_days, f.duration_days
+FROM gold.fact_jobs f
+LEFT JOIN gold.dim_title t ON f.title_id = t.title_id
+LEFT JOIN gold.dim_department d ON f.dept_id = d.dept_id
+LEFT JOIN gold.dim_location l ON f.loc_id = l.loc_id
+LEFT JOIN gold.dim_company c ON f.company_id = c.company_id"""
+
+
+def job_details_view(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, root: str | None = None) -> DataFrame:
+    """Build the warehouse and the view ``gold.job_details``, which shows the
+    fact with names and dates in place of keys and follows later rebuilds."""
+    build_warehouse(spark, data_dir, params, root)
+    return materialize_view(spark, JOB_DETAILS, "gold", "job_details")

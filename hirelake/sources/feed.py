@@ -98,16 +98,20 @@ def typed_payloads(parsed: DataFrame, keep: tuple[str, ...] = ("board_id", "fetc
     return parsed.select("payload_id", *keep, "reason", elements.alias("elements"))
 
 
-def explode_elements(typed: DataFrame, keep: tuple[str, ...] = ("board_id", "fetched_at")) -> DataFrame:
-    """Job element rows of :func:`typed_payloads`, repeated landings removed."""
+def element_rows(typed: DataFrame, keep: tuple[str, ...] = ("board_id", "fetched_at")) -> DataFrame:
+    """Job element rows of :func:`typed_payloads`, once per landing."""
     # The outer form keeps the optimizer from inferring a size(elements) > 0
     # filter and pushing it, with a second JSON parse, below the projection.
-    rows = (
+    return (
         typed.select("payload_id", *keep, F.explode_outer("elements").alias("__e"))
         .where(F.col("__e").isNotNull())
         .select("payload_id", *keep, "__e.*")
     )
-    return rows.dropDuplicates(["payload_id", "position"])
+
+
+def explode_elements(typed: DataFrame, keep: tuple[str, ...] = ("board_id", "fetched_at")) -> DataFrame:
+    """Job element rows of :func:`typed_payloads`, repeated landings removed."""
+    return element_rows(typed, keep).dropDuplicates(["payload_id", "position"])
 
 
 def job_elements(parsed: DataFrame, keep: tuple[str, ...] = ("board_id", "fetched_at")) -> DataFrame:

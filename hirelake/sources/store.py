@@ -60,10 +60,13 @@ def materialize_table(
     return spark.read.parquet(path)
 
 
-def materialize_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose a query as a session view; it is recomputed on every read."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def materialize_view(spark: SparkSession, query: str, layer: str, name: str) -> DataFrame:
+    """Keep ``query``, SQL over stored tables, as the catalog's view
+    ``layer.name``, replacing an earlier one. It holds no rows: every read runs
+    the query on the tables as they are then."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+    spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS {query}")
+    return spark.table(f"{layer}.{name}")
 
 
 def append_table(df: DataFrame, path: str) -> None:
