@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.config import RunParams, prepare_session
+from hirelake.operators.lineage import staged
 from hirelake.plans.ingest import clean_history_rows, current_jobs, merge_bronze, silver_jobs
 from hirelake.plans.star import NAME_DIMENSIONS, Star, build_star, calendar_bounds, calendar_dimension
 from hirelake.schemas import BRONZE, CLEAN_HISTORY, CURRENT_JOBS, DIM_DATE, SILVER, conform
 from hirelake.sources.feed import job_elements, parse_payloads
 from hirelake.sources.history import history_scan as scan_history_rows
+from hirelake.sources.history import read_history_export
 from hirelake.sources.store import materialize_table, materialize_view
 from hirelake.sources.tables import read_feed_payloads, read_job_boards, read_table, spread
 
@@ -40,6 +42,22 @@ def clean_history(spark: SparkSession, data_dir: str, params: RunParams = DEFAUL
     return conform(clean_history_rows(history_scan(spark, data_dir), params), CLEAN_HISTORY)
 
 
+def clean_history_export(spark: SparkSession, path: str, params: RunParams = DEFAULT, multi_line: bool = True) -> DataFrame:
+    """Clean the history straight from its CSV export under ``path``.
+
+    As :func:`clean_history`, with ``record_no``, the record's position in the
+    export. The numbers of records read and kept are logged.
+    """
+    prepare_session(spark)
+    scan = scan_history_rows(read_history_export(spark, path, multi_line))
+    read, kept = Observation("records_read"), Observation("records_kept")
+    cleaned = clean_history_rows(scan.observe(read, F.count(F.lit(1)).alias("n")), params)
+    cleaned = conform(cleaned, CLEAN_HISTORY).withColumnRenamed("line_no", "record_no")
+    cleaned = staged(cleaned.observe(kept, F.count(F.lit(1)).alias("n")), "clean-history-export")
+    LOG.info("history records read %s, kept %s", read.get.get("n"), kept.get.get("n"))
+    return cleaned
+
+
 def feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every job element of every parsed payload, with payload, board and position."""
     prepare_session(spark)

@@ -37,28 +37,31 @@ def csv_scan(
     columns: list[str],
     na_values: tuple[str, ...] = ("",),
     with_source_order: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read header CSV files with every field as text.
 
-    Fields are bound by name through the header, empty fields and the
-    ``na_values`` tokens become NULL, and quoted line breaks are honoured
-    (``multiLine``, so each file is read by one task; write many files).
+    Fields are bound by name through the header, which all files share. Missing
+    trailing fields, empty fields and the ``na_values`` tokens become NULL.
+    Quoted line breaks need ``multi_line``, with which one task reads a whole
+    file; without it, large files are split.
     With ``with_source_order`` a ``src_order`` column records file order as
     (file path, split start, position within the split), so "first line"
     rules can be applied after the rows have been shuffled.
     """
-    schema = StructType([StructField(c, StringType(), True) for c in columns])
-    df = (
-        spark.read.option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("enforceSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .schema(schema)
-        .csv(path)
-    )
+    options = {
+        "header": True,
+        "quote": '"',
+        "escape": '"',
+        "multiLine": multi_line,
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+        "recursiveFileLookup": True,
+    }
+    # Spark binds a given schema by position, so it has to follow the header.
+    header = spark.read.options(**options).csv(path).columns or columns
+    schema = StructType([StructField(c, StringType(), True) for c in header])
+    df = spark.read.options(**options, enforceSchema=False).schema(schema).csv(path)
     cols = [F.when(~F.col(c).isin(*na_values), F.col(c)).alias(c) for c in columns]
     if with_source_order:
         order = F.struct(

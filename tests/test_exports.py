@@ -48,3 +48,20 @@ def test_csv_scan_records_file_order(spark, tmp_path):
     rows = csv_scan(spark, str(path), ["job_id", "title"], na_values=("", "NA"), with_source_order=True)
     firsts = keep_first(rows, ["job_id"], ["src_order"]).select("job_id", "title").collect()
     assert sorted((r[0] or "", r[1]) for r in firsts) == [("", "no id"), ("7", "first"), ("8", "other")]
+
+
+def test_history_export_by_hand(spark, tmp_path):
+    """Columns are found by name, records counted over all files, short records
+    filled with NULL and quoted line breaks kept. The rows are made up."""
+    from hirelake.schemas import HISTORY_FIELDS
+    from hirelake.sources.history import read_history_export
+
+    header = ",".join(reversed(HISTORY_FIELDS[:8])) + "," + ",".join(HISTORY_FIELDS[8:])
+    (tmp_path / "a.csv").write_text(f'{header}\n2024-01-02,Acme,Oslo,Ops,"Cook,\n""head""",,,1\n,,,,Baker,,, 2 ,2024-02-03,full\n')
+    (tmp_path / "b.csv").write_text(f"{header}\n,,,,Driver,,,3\n")
+    rows = read_history_export(spark, str(tmp_path)).orderBy("line_no").select("line_no", "job_id", "title", "open_date", "close_date").collect()
+    assert [tuple(r) for r in rows] == [
+        (1, "1", 'Cook,\n"head"', "2024-01-02", None),
+        (2, " 2 ", "Baker", None, "2024-02-03"),
+        (3, "3", "Driver", None, None),
+    ]
