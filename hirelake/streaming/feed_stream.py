@@ -6,7 +6,8 @@ after a crash (Spark replays the last uncommitted batch from its checkpoint)
 changes nothing it had already written:
 
 * the feed bronze sink is its own registry of ingested payloads: a payload
-  whose id is already there is skipped, so repeated landings add nothing;
+  whose id is already there is skipped, so repeated landings add nothing.
+  Sinks are partitioned by fetch day, and a batch reads only its own days;
 * listing counts and the upserted listing table are recomputed, for the days
   or jobs a batch touches, from an append-only log that is deduplicated the
   same way, then swapped in with a staged dynamic partition overwrite.
@@ -45,7 +46,6 @@ INGEST_COLUMNS = (
     "ingested_at",
 )
 QUARANTINE_COLUMNS = ("payload_id", "board_id", "fetched_at", "http_status", "reason", "body_length")
-N_BUCKETS = 16
 
 
 def payload_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -67,11 +67,23 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     query.awaitTermination()
 
 
-def _unseen(batch: DataFrame, registry_path: str) -> DataFrame:
+def fetch_day() -> Column:
+    return F.to_date("fetched_at").alias("fetch_day")
+
+
+def of_batch_days(typed: DataFrame) -> Column:
+    """Condition on ``fetch_day`` for the fetch days of a batch, as literals, so
+    that a table partitioned by it reads these days only. Landings of a payload
+    share their fetch time."""
+    days = [row.fetch_day for row in typed.select(fetch_day()).distinct().collect()]
+    return F.col("fetch_day").isin([d for d in days if d is not None]) | (F.lit(None in days) & F.col("fetch_day").isNull())
+
+
+def _unseen(batch: DataFrame, registry_path: str, own_days: Column) -> DataFrame:
     seen = read_if_exists(batch.sparkSession, registry_path)
     if seen is None:
         return batch
-    return batch.join(seen.select("payload_id").distinct(), "payload_id", "left_anti")
+    return batch.join(seen.where(own_days).select("payload_id").distinct(), "payload_id", "left_anti")
 
 
 BATCH_KEEP = ("board_id", "fetched_at", "http_status", "landed_at", "body_length")
@@ -116,7 +128,8 @@ class FeedIngest:
     def rows(self, typed: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Feed bronze rows and quarantine rows of the payloads in ``typed``
         (see :func:`typed_batch`) that neither table holds yet."""
-        fresh = _unseen(_unseen(typed, self.table_path), self.quarantine_path)
+        own_days = of_batch_days(typed)
+        fresh = _unseen(_unseen(typed, self.table_path, own_days), self.quarantine_path, own_days)
         landing = fresh.groupBy("payload_id").agg(F.min("landed_at").alias("first_landed_at"))
         elements = explode_elements(fresh, ("board_id", "fetched_at")).join(landing, "payload_id")
         n_boards = self.boards.count()
@@ -132,8 +145,8 @@ class FeedIngest:
 
     def write(self, typed: DataFrame) -> None:
         rows, rejected = self.rows(typed)
-        rows.write.mode("append").parquet(self.table_path)
-        rejected.write.mode("append").parquet(self.quarantine_path)
+        for new, path in ((rows, self.table_path), (rejected, self.quarantine_path)):
+            new.withColumn("fetch_day", fetch_day()).write.mode("append").partitionBy("fetch_day").parquet(path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         typed = typed_batch(batch)
@@ -152,7 +165,7 @@ def streaming_feed_ingest(spark: SparkSession, data_dir: str, params: RunParams
 
     handler = FeedIngest(read_job_boards(spark, data_dir), f"{state}/feed_bronze", f"{state}/quarantine", params)
     run_available(payload_stream(spark, data_dir, "feed_payloads*.parquet"), handler, f"{state}/checkpoint")
-    return spark.read.parquet(handler.table_path).select(*INGEST_COLUMNS)
+    return spark.read.schema(ingest_schema()).parquet(handler.table_path).select(*INGEST_COLUMNS)
 
 
 class ListingCounts:
@@ -174,25 +187,24 @@ class ListingCounts:
         spark = batch.sparkSession
         typed = typed_batch(batch)
         try:
-            valid = _unseen(typed, self.log_path).where(is_valid())
-            day = F.to_date("fetched_at").alias("fetch_day")
+            own_days = of_batch_days(typed)
+            valid = _unseen(typed, self.log_path, own_days).where(is_valid())
             elements = explode_elements(valid, ("board_id", "fetched_at")).select(
-                "payload_id", "board_id", day, "position", F.col("id").cast("string").alias("job_id")
+                "payload_id", "board_id", fetch_day(), "position", F.col("id").cast("string").alias("job_id")
             )
             markers = valid.select(
                 "payload_id",
                 "board_id",
-                day,
+                fetch_day(),
                 F.lit(None).cast("int").alias("position"),
                 F.lit(None).cast("string").alias("job_id"),
             ).dropDuplicates(["payload_id"])
             elements.unionByName(markers).write.mode("append").partitionBy("fetch_day").parquet(self.log_path)
             # Every day of the batch is recounted, including days of payloads
             # already logged, so a replayed batch still refreshes its days.
-            touched = typed.select(F.to_date("fetched_at").alias("fetch_day")).distinct()
-            log = spark.read.parquet(self.log_path)
             counts = (
-                log.join(F.broadcast(touched), "fetch_day", "left_semi")
+                spark.read.parquet(self.log_path)
+                .where(own_days)
                 .groupBy("board_id", "fetch_day")
                 .agg(
                     F.count_distinct("payload_id").alias("n_payloads"),
@@ -230,19 +242,17 @@ def best_listing(candidates: DataFrame) -> DataFrame:
     return agg.select("job_id", *[F.col(f"__best.{c}").alias(c) for c in INGEST_COLUMNS if c != "job_id"], "first_seen", "n_snapshots")
 
 
-def _bucket(c: Column) -> Column:
-    return F.pmod(F.xxhash64(c), F.lit(N_BUCKETS)).cast("int")
-
-
 class ListingUpsert:
     """foreachBatch handler keeping each listed job's latest known state.
 
     New valid payloads' elements go to the snapshot log through the feed
     ingest handler. Jobs the batch touches are then recomputed from the log
-    and merged into their hash buckets of the listing table.
+    and merged into their hash buckets of the listing table, whose number
+    ``n_buckets`` is fixed once the table exists.
     """
 
-    def __init__(self, ingest: FeedIngest, listing_path: str, staging_root: str):
+    def __init__(self, ingest: FeedIngest, listing_path: str, staging_root: str, n_buckets: int = 16):
+        self.n_buckets = n_buckets
         self.ingest = ingest
         self.listing_path = listing_path
         self.staging_root = staging_root
@@ -260,9 +270,9 @@ class ListingUpsert:
                 .where(F.col("job_id").isNotNull())
                 .distinct()
             )
-            log = spark.read.parquet(self.ingest.table_path)
+            log = spark.read.schema(ingest_schema()).parquet(self.ingest.table_path).select(*INGEST_COLUMNS)
             fresh = best_listing(log.join(touched_jobs, "job_id", "left_semi")).withColumn(
-                "bucket", _bucket(F.col("job_id"))
+                "bucket", F.pmod(F.xxhash64("job_id"), F.lit(self.n_buckets)).cast("int")
             )
             current = read_if_exists(spark, self.listing_path)
             merged = fresh

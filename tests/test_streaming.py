@@ -97,3 +97,16 @@ def test_hourly_fetches_drop_late_landings(spark, tmp_path):
     land(1, [(4, d1 + dt.timedelta(minutes=30)), (5, d5)])
     second = FS.streaming_hourly_fetches_watermarked(spark, folder, state_dir=state).collect()
     assert sorted((r["hour_start"], r["n_fetches"]) for r in second) == [(d1, 2)]
+
+
+def test_batches_read_only_their_own_days(spark, tmp_path, capsys):
+    import datetime as dt
+
+    batch = spark.createDataFrame([(1, dt.datetime(2025, 1, 2, 6)), (2, None)], "payload_id long, fetched_at timestamp_ntz")
+    path = str(tmp_path / "sink")
+    earlier = [(1, dt.date(2025, 1, 2)), (2, None), (3, dt.date(2025, 1, 1))]
+    spark.createDataFrame(earlier, "payload_id long, fetch_day date").write.partitionBy("fetch_day").parquet(path)
+    seen = spark.read.parquet(path).where(FS.of_batch_days(batch))
+    assert sorted(r["payload_id"] for r in seen.collect()) == [1, 2]
+    seen.explain("formatted")
+    assert "PartitionFilters: [" in capsys.readouterr().out
