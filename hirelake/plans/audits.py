@@ -14,12 +14,14 @@ from hirelake.config import RunParams, prepare_session, warehouse_root
 from hirelake.functions.dates import parse_timestamp
 from hirelake.functions.text import clean_job_id, python_title, sql_initcap
 from hirelake.operators.joins import bounded_broadcast
+from hirelake.operators.lineage import staged
 from hirelake.operators.quality import check_not_null as not_null_rows
 from hirelake.operators.quality import check_unique as repeated_values
 from hirelake.operators.quality import test_results
-from hirelake.plans.ingest import clean_history_rows
+from hirelake.plans.ingest import clean_history_rows, merge_bronze, silver_jobs
+from hirelake.plans.star import build_star
 from hirelake.plans.warehouse import DEFAULT, _current_jobs, bronze_rows, build_warehouse, history_scan, star
-from hirelake.schemas import BRONZE, BRONZE_COLUMNS, HISTORY_FIELDS, conform
+from hirelake.schemas import BRONZE, BRONZE_COLUMNS, HISTORY_FIELDS, SILVER, conform
 from hirelake.sources.feed import is_valid, parse_payloads, payload_summary
 from hirelake.sources.store import layer_path, materialize_table
 from hirelake.sources.tables import read_feed_payloads, read_landed_jobs, read_table
@@ -96,16 +98,18 @@ def column_profile(spark: SparkSession, data_dir: str, params: RunParams = DEFAU
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
-    """Rows per stage of the daily load, for the run log."""
+    """Rows per stage of the daily load, for the run log. Each stage is built
+    once, from the stored rows of the one before."""
     prepare_session(spark)
-    s = star(spark, data_dir, params)
-    raw = read_table(spark, data_dir, "history_rows")
-    cleaned = clean_history_rows(history_scan(spark, data_dir), params)
+    current = staged(_current_jobs(spark, data_dir, params), "current-jobs")
+    cleaned = staged(clean_history_rows(history_scan(spark, data_dir), params), "clean-history")
+    bronze = staged(merge_bronze(current, cleaned), "bronze")
+    s = build_star(conform(silver_jobs(bronze, params), SILVER), params)
     stages = [
-        ("feed_fetched", _current_jobs(spark, data_dir, params)),
-        ("history_raw", raw),
+        ("feed_fetched", current),
+        ("history_raw", read_table(spark, data_dir, "history_rows")),
         ("history_cleaned", cleaned),
-        ("bronze", bronze_rows(spark, data_dir, params)),
+        ("bronze", bronze),
         ("silver", s.silver),
         ("fact", s.fact),
     ]
