@@ -124,7 +124,10 @@ def impute_departments(known: DataFrame, unknown: DataFrame) -> DataFrame:
     usual = counts.agg(
         F.min_by("dept_name", F.struct(-F.col("n"), "dept_name")).alias("predicted_department"),
         (F.max("n") / F.sum("n")).alias("confidence"),
+    ).first()
+    untitled = unknown.where(F.col("title").isNull()).select(
+        "*",
+        F.lit(usual.predicted_department).cast("string").alias("predicted_department"),
+        F.lit(usual.confidence).cast("double").alias("confidence"),
     )
-    untitled = unknown.where(F.col("title").isNull()).join(F.broadcast(usual))
-    columns = [*unknown.columns, "predicted_department", "confidence"]
-    return titled.select(*columns).unionByName(untitled.select(*columns))
+    return titled.select(*unknown.columns, "predicted_department", "confidence").unionByName(untitled)
