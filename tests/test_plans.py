@@ -84,7 +84,8 @@ def test_scans_prune_columns_and_push_filters(spark):
 
 
 def test_fact_lookups_do_not_shuffle_the_fact(spark):
-    text = plan_text(metrics.time_to_fill_by_department(spark, data_dir("sf0.001")))
+    source = warehouse.star(spark, data_dir("sf0.001"))  # looks up all four dimensions
+    text = plan_text(metrics.time_to_fill_by_department(spark, data_dir("sf0.001"), source=source))
     assert "SortMergeJoin" not in text
     assert text.count("BroadcastHashJoin LeftOuter") == 5
 
