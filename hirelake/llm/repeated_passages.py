@@ -24,8 +24,8 @@ from hirelake.operators.lineage import staged
 from hirelake.sources.tables import read_table
 
 MIN_WORDS = 50  # a passage has more words than this
-SEED_WINDOW = 24  # equal runs of so many words always share a seed
-SEED = 8  # words in a seed
+SEED_WINDOW = 16  # equal runs of so many words always share a seed
+SEED = 6  # words in a seed
 GAP_COST = 0.1  # per word between two seeds, in either document
 MAX_GAP = 20  # words between aligned runs of one passage
 MIN_RUN = 5  # equal words that let a passage go on after a change
@@ -93,6 +93,12 @@ def _runs_beyond(a: np.ndarray, b: np.ndarray, i: int, j: int) -> list[list[int]
         i, j = i + runs[-1][2], j + runs[-1][2]
 
 
+def _runs_before(a: np.ndarray, b: np.ndarray, i: int, j: int, low: tuple[int, int]) -> list[list[int]]:
+    """The same towards the start, down to the places ``low``."""
+    found = _runs_beyond(a[low[0] : i][::-1], b[low[1] : j][::-1], 0, 0)
+    return [[i - x - n, j - y - n, n] for x, y, n in reversed(found)]
+
+
 def align(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int, int]]:
     """Align word arrays along one chain of matches. Returns the passages as
     (start, end) in ``a`` and in ``b``."""
@@ -111,12 +117,14 @@ def align(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray) -> list[tu
         if runs and 0 < min(gap) and max(gap) <= MAX_GAP:
             inner = SequenceMatcher(None, a[low[0] : i - back].tolist(), b[low[1] : j - back].tolist(), autojunk=False)
             runs += [[low[0] + m.a, low[1] + m.b, m.size] for m in inner.get_matching_blocks() if m.size]
+        elif runs and min(gap) > 0:  # edited words may hold no seed for long, so go on from both sides
+            runs += _runs_beyond(a[: i - back], b[: j - back], *low)
+            runs += _runs_before(a, b, i - back, j - back, (runs[-1][0] + runs[-1][2], runs[-1][1] + runs[-1][2]))
         runs.append([i - back, j - back, back + ahead])
     i, j, n = runs[-1]
     runs += _runs_beyond(a, b, i + n, j + n)
     i, j, _ = runs[0]
-    before = _runs_beyond(a[:i][::-1], b[:j][::-1], 0, 0)
-    runs = [[i - x - n, j - y - n, n] for x, y, n in reversed(before)] + runs
+    runs = _runs_before(a, b, i, j, (0, 0)) + runs
     found, first = [], 0
     for k in range(1, len(runs) + 1):
         if k < len(runs) and max(runs[k][0] - runs[k - 1][0], runs[k][1] - runs[k - 1][1]) - runs[k - 1][2] <= MAX_GAP:

@@ -28,6 +28,23 @@ def test_passages_with_small_changes(spark):
     assert drop_repeats(df.limit(0)).count() == 0
 
 
+def test_passages_with_a_change_every_few_words(spark):
+    rng = random.Random(11)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    rows = []
+    for step in range(8, 21):
+        shared = words(400)
+        edited = [f"new{i}" if i % step == step - 1 else w for i, w in enumerate(shared)]
+        rows += [(2 * step, " ".join(words(30) + shared + words(30))), (2 * step + 1, " ".join(words(50) + edited + words(10)))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    ids = {r[0]: r[1] for r in df.select(document_key(), "doc_id").collect()}
+    found = {}
+    for r in repeated_passages(df).collect():
+        assert ids[r.doc] // 2 == ids[r.first_doc] // 2
+        found[ids[r.doc] // 2] = found.get(ids[r.doc] // 2, 0) + r.end - r.start
+    assert sorted(found) == list(range(8, 21)) and min(found.values()) >= 380
+
+
 def test_shortage_goes_to_siblings_first(spark):
     leaves = [("a", "en", "s1", 10), ("a", "en", "s2", 1000), ("a", "de", "s1", 1000), ("b", "en", "s3", 20), ("b", "de", "s3", 20)]
     df = spark.createDataFrame(leaves, "domain string, language string, source string, tokens long")
