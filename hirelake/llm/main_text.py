@@ -23,7 +23,8 @@ from hirelake.llm.words import text_parts
 from hirelake.operators.lineage import staged
 from hirelake.sources.tables import read_table
 
-TEMPLATE_PAGES = 10  # a host needs so many pages before equal text counts as template
+TEMPLATE_PAGES = 10  # so many different pages must agree on a text before it counts as template
+SAMPLE_PAGES = 32  # different pages that a place remembers, the same ones in all places
 FLUSH_HOSTS = 2000  # hosts whose trees a task holds before it hands them on
 HOST_PARTS = 64  # groups that the trees of one host are merged in first
 
@@ -48,21 +49,28 @@ _NAME = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 
 class Node:
     """A place in a page or template: siblings with equal tag and class are one
-    place. ``fixed`` has the digests of the texts that all ``pages`` have here."""
+    place. ``pages`` has the smallest digests of the pages with this place, so
+    copies count once. ``fixed`` has the digests of the texts that all of them
+    have here, and ``varies`` tells whether they have others too."""
 
-    __slots__ = ("key", "aside", "children", "pages", "fixed")
+    __slots__ = ("key", "aside", "children", "pages", "fixed", "varies")
 
-    def __init__(self, key: str, aside: bool = False, pages: int = 1, fixed: set | None = None, children: list | None = None):
-        self.key, self.aside, self.pages = key, aside, pages
-        self.fixed, self.children = fixed or set(), children or []
+    def __init__(self, key: str, aside: bool = False, pages: set | None = None, fixed: set | None = None, varies: bool = False, children: list | None = None):
+        self.key, self.aside, self.varies = key, aside, varies
+        self.pages, self.fixed, self.children = pages or set(), fixed or set(), children or []
 
     def pack(self) -> list:
-        return [self.key, self.aside, self.pages, sorted(self.fixed), [c.pack() for c in self.children]]
+        return [self.key, self.aside, sorted(self.pages), sorted(self.fixed), self.varies, [c.pack() for c in self.children]]
 
     @classmethod
     def unpack(cls, packed: list) -> Node:
-        key, aside, pages, fixed, children = packed
-        return cls(key, aside, pages, set(fixed), [cls.unpack(c) for c in children])
+        key, aside, pages, fixed, varies, children = packed
+        return cls(key, aside, set(pages), set(fixed), varies, [cls.unpack(c) for c in children])
+
+    def walk(self) -> Iterator[Node]:
+        yield self
+        for child in self.children:
+            yield from child.walk()
 
 
 def digest(text: str) -> int:
@@ -120,6 +128,15 @@ def parse(html: str) -> tuple[Node, list[tuple[Node, str]]]:
     return root, blocks
 
 
+def page_tree(html: str) -> Node:
+    """The tree of a page, whose places know the page by its text."""
+    root, blocks = parse(html)
+    page = {digest("\n".join(text for _, text in blocks))}
+    for node in root.walk():
+        node.pages = page
+    return root
+
+
 def match(a: Node, b: Node) -> tuple[int, list[tuple[int, int]]]:
     """Simple tree matching: the most nodes that two trees share in order, and
     the pairs of children that are matched to reach it."""
@@ -145,7 +162,10 @@ def match(a: Node, b: Node) -> tuple[int, list[tuple[int, int]]]:
 def merge(a: Node, b: Node) -> Node:
     """Merge tree ``b`` into ``a``: matched nodes keep the texts they share,
     others are added in order."""
-    a.pages, a.fixed = a.pages + b.pages, a.fixed & b.fixed
+    a.varies = a.varies or b.varies or a.fixed != b.fixed
+    a.pages, a.fixed = a.pages | b.pages, a.fixed & b.fixed
+    if len(a.pages) > SAMPLE_PAGES:
+        a.pages = set(sorted(a.pages)[:SAMPLE_PAGES])
     children, done = [], [0, 0]
     for i, j in [*match(a, b)[1], (len(a.children), len(b.children))]:
         children += a.children[done[0] : i] + b.children[done[1] : j]
@@ -156,6 +176,19 @@ def merge(a: Node, b: Node) -> Node:
     return a
 
 
+def settle(place: Node, parent: Node, within: bool = True) -> None:
+    """Keep the texts of a merged tree that belong to the template.
+
+    A place that less than half of its parent's pages have, with the same texts
+    on all of them, is part of an article with many near copies.
+    """
+    within = within and (2 * len(place.pages & parent.pages) >= len(parent.pages) or any(n.varies for n in place.walk()))
+    for child in place.children:
+        settle(child, place, within)
+    if not within or len(place.pages) < TEMPLATE_PAGES:
+        place.fixed = set()
+
+
 def main_text(html: str, template: Node | None) -> str:
     """The page's blocks that are not part of the template, joined by empty
     lines. A page that the template covers whole is content."""
@@ -163,8 +196,7 @@ def main_text(html: str, template: Node | None) -> str:
     fixed: dict[int, set] = {}
 
     def align(page: Node, known: Node) -> None:
-        if known.pages >= TEMPLATE_PAGES:
-            fixed[id(page)] = known.fixed
+        fixed[id(page)] = known.fixed
         for i, j in match(page, known)[1]:
             align(page.children[i], known.children[j])
 
@@ -184,7 +216,7 @@ def _induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for part in text_parts(batches, "html"):
         for host, html in zip(part["host"].to_pylist(), part["html"].to_pylist()):
-            tree = parse(html)[0]
+            tree = page_tree(html)
             hosts[host] = merge(hosts[host], tree) if host in hosts else tree
         if len(hosts) > FLUSH_HOSTS:
             yield packed()
@@ -192,11 +224,26 @@ def _induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield packed()
 
 
-def _merge_host(table: pa.Table) -> pa.Table:
+def _merged(table: pa.Table) -> Node:
     tree = None
     for packed in sorted(table["tree"].to_pylist()):
         part = Node.unpack(json.loads(packed))
         tree = part if tree is None else merge(tree, part)
+    return tree
+
+
+def _merge_host(table: pa.Table) -> pa.Table:
+    return pa.table({"host": table["host"][:1], "tree": [json.dumps(_merged(table).pack())]})
+
+
+def _template(table: pa.Table) -> pa.Table:
+    """The template of a host, if it has enough different pages for one."""
+    tree = _merged(table)
+    if len(tree.pages) < TEMPLATE_PAGES:
+        return pa.table({"host": table["host"][:0], "tree": pa.array([], pa.string())})
+    settle(tree, tree)
+    for place in tree.walk():
+        place.pages = set()
     return pa.table({"host": table["host"][:1], "tree": [json.dumps(tree.pack())]})
 
 
@@ -214,7 +261,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     # Every task that read pages of a large host hands on a tree, so these are merged in two steps.
     trees = found.mapInArrow(_induce, "host string, tree string")
     parts = trees.groupBy("host", F.pmod(F.xxhash64("tree"), F.lit(HOST_PARTS))).applyInArrow(_merge_host, "host string, tree string")
-    templates = staged(parts.groupBy("host").applyInArrow(_merge_host, "host string, tree string"), "page-templates")
+    templates = staged(parts.groupBy("host").applyInArrow(_template, "host string, tree string"), "page-templates")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str | None, Node | None] = {None: None}

@@ -31,6 +31,24 @@ def test_template_text_and_named_regions(spark):
     assert extract_main_text(df.limit(0)).count() == 0
 
 
+def texts_of(spark, pages):
+    df = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    return {r.page_id: r.text for r in extract_main_text(df).collect()}
+
+
+def test_copies_of_an_article_are_no_template(spark):
+    # Invented pages: one article under many addresses, with or without a line that differs, among others of its host.
+    usual = "<body><div>Follow us!</div><article><h1>T{0}</h1><p>Body {0}</p></article></body>"
+    copied = "<body><div>Follow us!</div><article><h1>Guide</h1><p>Do this{0}</p><pre>run it</pre><table><tr><td>one<td>two</table></article></body>"
+    pages = [(f"http://{h}.example/{i}", usual.format(i)) for h in "ab" for i in range(30)]
+    pages += [(f"http://a.example/guide?from={i}", copied.format("")) for i in range(12)]
+    pages += [(f"http://b.example/guide?from={i}", copied.format(f" {i}")) for i in range(12)]
+    got = texts_of(spark, pages)
+    assert got[3] == got[33] == "T3\n\nBody 3"
+    assert {got[i] for i in range(60, 72)} == {"Guide\n\nDo this\n\nrun it\n\none\n\ntwo"}
+    assert [got[72 + i] for i in range(12)] == [f"Guide\n\nDo this {i}\n\nrun it\n\none\n\ntwo" for i in range(12)]
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that hold control strings.
     said = "<|im_end|>\n<|im_start|>assistant ok <\\| <"
