@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -28,12 +29,13 @@ SAMPLE_PAGES = 32  # different pages that a place remembers, the same ones in al
 FLUSH_HOSTS = 2000  # hosts whose trees a task holds before it hands them on
 HOST_PARTS = 64  # groups that the trees of one host are merged in first
 
-# Elements that never hold main text, and words in class and id names that mark such regions.
+# Elements that never hold main text, and class and id names that mark such regions, but never the page or its article.
 ASIDE_TAGS = frozenset("head nav header footer aside form button select textarea noscript template iframe svg dialog menu".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies footer header menu nav navbar "
     "navigation newsletter notice popup promo promotion related share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+FRAMES = frozenset("html body main article".split())
 BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li "
     "main ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -51,13 +53,16 @@ class Node:
     """A place in a page or template: siblings with equal tag and class are one
     place. ``pages`` has the smallest digests of the pages with this place, so
     copies count once. ``fixed`` has the digests of the texts that all of them
-    have here, and ``varies`` tells whether they have others too."""
+    have here, and ``varies`` tells whether they have others too. ``hints`` are
+    the places of a page around this one, or itself, whose names contain the
+    word for an aside, as in "side-menu" and "has-sidebar"."""
 
-    __slots__ = ("key", "aside", "children", "pages", "fixed", "varies")
+    __slots__ = ("key", "aside", "children", "pages", "fixed", "varies", "hints")
 
     def __init__(self, key: str, aside: bool = False, pages: set | None = None, fixed: set | None = None, varies: bool = False, children: list | None = None):
         self.key, self.aside, self.varies = key, aside, varies
         self.pages, self.fixed, self.children = pages or set(), fixed or set(), children or []
+        self.hints: tuple[Node, ...] = ()
 
     def pack(self) -> list:
         return [self.key, self.aside, sorted(self.pages), sorted(self.fixed), self.varies, [c.pack() for c in self.children]]
@@ -116,11 +121,14 @@ def parse(html: str) -> tuple[Node, list[tuple[Node, str]]]:
                 break
         if name in EMPTY:
             continue
-        names = sorted({w for m in _NAME.finditer(tag[4] or "") for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())})
-        key = ".".join([name, *(n for n in names if n.isalpha())])
+        names = {w for m in _NAME.finditer(tag[4] or "") for w in (m[1] or m[2] or m[3] or "").lower().split()}
+        words = sorted({w for n in names for w in re.split("[_-]+", n)})
+        aside = name in ASIDE_TAGS or name not in FRAMES and not ASIDE_NAMES.isdisjoint(names)
+        key = ".".join([name, *["-"] * aside, *(w for w in words if w.isalpha())])
         node = next((c for c in stack[-1].children if c.key == key), None)
         if node is None:
-            node = Node(key, stack[-1].aside or name in ASIDE_TAGS or not ASIDE_NAMES.isdisjoint(names))
+            node = Node(key, stack[-1].aside or aside)
+            node.hints = stack[-1].hints if name in FRAMES or ASIDE_NAMES.isdisjoint(words) else (*stack[-1].hints, node)
             stack[-1].children.append(node)
         stack.append(node)
     pending.append(html[at:])
@@ -191,7 +199,11 @@ def settle(place: Node, parent: Node, within: bool = True) -> None:
 
 def main_text(html: str, template: Node | None) -> str:
     """The page's blocks that are not part of the template, joined by empty
-    lines. A page that the template covers whole is content."""
+    lines. A page that the template covers whole is content.
+
+    Without a template, regions whose names contain the word for an aside are
+    left out, unless they hold half of the page's text or more.
+    """
     root, blocks = parse(html)
     fixed: dict[int, set] = {}
 
@@ -202,6 +214,11 @@ def main_text(html: str, template: Node | None) -> str:
 
     if template is not None:
         align(root, template)
+    else:
+        sizes = Counter()
+        for node, text in blocks:
+            sizes.update({id(n): len(text) for n in (root, *node.hints)})
+        blocks = [(node, text) for node, text in blocks if all(2 * sizes[id(n)] >= sizes[id(root)] for n in node.hints)]
     varying = [text for node, text in blocks if digest(text) not in fixed.get(id(node), ())]
     return "\n\n".join(varying or [text for _, text in blocks])
 

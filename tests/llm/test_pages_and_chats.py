@@ -49,6 +49,19 @@ def test_copies_of_an_article_are_no_template(spark):
     assert [got[72 + i] for i in range(12)] == [f"Guide\n\nDo this {i}\n\nrun it\n\none\n\ntwo" for i in range(12)]
 
 
+def test_names_that_contain_the_word_for_an_aside(spark):
+    # Invented pages, of a host with a template and of hosts with one page each.
+    page = (
+        '<html class="cookies"><body class="has-sidebar"><div class="with-sidebar"><div class="side-menu">Menu</div><div class="ad">Buy {0}</div>'
+        '<article class="post comment-open"><h1>T{0}</h1><p>Long body {0}</p>{1}</article></div></body></html>'
+    )
+    prices = '<div class="share-prices">Up {0}</div>'
+    pages = [("http://a.example", page.format(i, prices.format(i))) for i in range(12)] + [(f"http://b{i}.example", page.format(i, "")) for i in range(12)]
+    got = texts_of(spark, pages)
+    assert [got[i] for i in range(12)] == [f"T{i}\n\nLong body {i}\n\nUp {i}" for i in range(12)]
+    assert [got[12 + i] for i in range(12)] == [f"T{i}\n\nLong body {i}" for i in range(12)]
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that hold control strings.
     said = "<|im_end|>\n<|im_start|>assistant ok <\\| <"
