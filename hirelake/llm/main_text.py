@@ -25,6 +25,7 @@ from hirelake.operators.lineage import staged
 from hirelake.sources.tables import read_table
 
 TEMPLATE_PAGES = 10  # so many different pages must agree on a text before it counts as template
+FEW_PAGES = 3  # on smaller hosts so many, if they are all of the host's pages
 SAMPLE_PAGES = 32  # different pages that a place remembers, the same ones in all places
 FLUSH_HOSTS = 2000  # hosts whose trees a task holds before it hands them on
 HOST_PARTS = 64  # groups that the trees of one host are merged in first
@@ -184,22 +185,25 @@ def merge(a: Node, b: Node) -> Node:
     return a
 
 
-def settle(place: Node, parent: Node, within: bool = True) -> None:
-    """Keep the texts of a merged tree that belong to the template.
+def settle(place: Node, parent: Node, needed: int, within: bool = True) -> None:
+    """Keep the texts of a merged tree that belong to the template, which
+    ``needed`` different pages must have.
 
     A place that less than half of its parent's pages have, with the same texts
     on all of them, is part of an article with many near copies.
     """
     within = within and (2 * len(place.pages & parent.pages) >= len(parent.pages) or any(n.varies for n in place.walk()))
     for child in place.children:
-        settle(child, place, within)
-    if not within or len(place.pages) < TEMPLATE_PAGES:
+        settle(child, place, needed, within)
+    if not within or len(place.pages) < needed:
         place.fixed = set()
 
 
 def main_text(html: str, template: Node | None) -> str:
     """The page's blocks that are not part of the template, joined by empty
-    lines. A page that the template covers whole is content.
+    lines. A page that the template covers whole is content. So is one that the
+    template of a small host covers by half, as its few pages may be versions
+    of one article.
 
     Without a template, regions whose names contain the word for an aside are
     left out, unless they hold half of the page's text or more.
@@ -220,6 +224,8 @@ def main_text(html: str, template: Node | None) -> str:
             sizes.update({id(n): len(text) for n in (root, *node.hints)})
         blocks = [(node, text) for node, text in blocks if all(2 * sizes[id(n)] >= sizes[id(root)] for n in node.hints)]
     varying = [text for node, text in blocks if digest(text) not in fixed.get(id(node), ())]
+    if template is not None and template.pages and 2 * sum(map(len, varying)) < sum(len(text) for _, text in blocks):
+        varying = []
     return "\n\n".join(varying or [text for _, text in blocks])
 
 
@@ -254,13 +260,16 @@ def _merge_host(table: pa.Table) -> pa.Table:
 
 
 def _template(table: pa.Table) -> pa.Table:
-    """The template of a host, if it has enough different pages for one."""
+    """The template of a host, if it has enough different pages for one. Only
+    that of a small host still names its pages."""
     tree = _merged(table)
-    if len(tree.pages) < TEMPLATE_PAGES:
+    if len(tree.pages) < FEW_PAGES:
         return pa.table({"host": table["host"][:0], "tree": pa.array([], pa.string())})
-    settle(tree, tree)
+    settle(tree, tree, min(len(tree.pages), TEMPLATE_PAGES))
+    few = tree.pages if len(tree.pages) < TEMPLATE_PAGES else set()
     for place in tree.walk():
         place.pages = set()
+    tree.pages = few
     return pa.table({"host": table["host"][:1], "tree": [json.dumps(tree.pack())]})
 
 
@@ -271,7 +280,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     ``text``: blocks in page order with an empty line between them, character
     references decoded and white space within a block reduced to one space.
     NULL and empty pages have an empty text. Pages without a host, or of hosts
-    with few pages, are judged by the names of their regions alone.
+    with one or two pages, are judged by the names of their regions alone.
     """
     pages = pages.select("page_id", "url", url_host("url").alias("host"), "html")
     found = pages.where("host is not null and html is not null").select("host", "html")

@@ -62,6 +62,15 @@ def test_names_that_contain_the_word_for_an_aside(spark):
     assert [got[12 + i] for i in range(12)] == [f"T{i}\n\nLong body {i}" for i in range(12)]
 
 
+def test_small_hosts_have_templates_too(spark):
+    # Invented pages: three with a notice in common, and three versions of one article.
+    page = "<body><div>Follow us!</div><h1>T{0}</h1><p>Body of page {0}</p></body>"
+    version = "<body><h1>Guide</h1><p>First do this, then that.</p><p>Version {0}</p></body>"
+    got = texts_of(spark, [("http://a.example", page.format(i)) for i in range(3)] + [("http://b.example", version.format(i)) for i in range(3)])
+    assert [got[i] for i in range(3)] == [f"T{i}\n\nBody of page {i}" for i in range(3)]
+    assert [got[3 + i] for i in range(3)] == [f"Guide\n\nFirst do this, then that.\n\nVersion {i}" for i in range(3)]
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that hold control strings.
     said = "<|im_end|>\n<|im_start|>assistant ok <\\| <"
