@@ -2,8 +2,9 @@
 
 A page must be judged by the lists as they were when it was fetched. List
 entries are dated; each stays in force until the next entry for the same
-domain. The history of every host is put together once, and an as-of join
-then picks what was in force at each capture's fetch time.
+domain. Entries and fetch times of a domain are put in one order, in which the
+last entry is carried forward. That is done by the hour, so neither a domain
+with very many entries nor one with very many captures lands in one task.
 """
 
 from __future__ import annotations
@@ -20,18 +21,26 @@ def url_host(url: F.Column | str) -> F.Column:
     return F.nullif(found, F.lit(""))
 
 
-def entry_intervals(entries: DataFrame) -> DataFrame:
-    """Turn dated entries into validity intervals per domain.
+def entries_in_force(asked: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add to ``asked`` (``domain``, ``host``, ``fetched_at``) the domain's last
+    entry until then as ``entry`` (``listed_at`` and ``action``), or NULL.
 
     ``entries`` has ``domain``, ``action`` ("block", "allow" or "remove") and
-    ``listed_at``. An entry holds from ``listed_at`` until the domain's next
-    one; of entries at the same moment the first in the order allow, block,
-    remove holds. Entries without domain or date are left out.
+    ``listed_at``. Of entries at the same moment the first in the order allow,
+    block, remove holds. Entries without domain or date are left out.
     """
     known = entries.where("domain is not null and listed_at is not null")
     known = known.groupBy(F.lower("domain").alias("domain"), "listed_at").agg(F.min("action").alias("action"))
-    until = F.lead("listed_at").over(W.partitionBy("domain").orderBy("listed_at"))
-    return known.withColumn("until", until).where("action in ('block', 'allow')")
+    known = known.select("domain", F.lit(None).cast("string").alias("host"), F.col("listed_at").alias("fetched_at"), F.struct("listed_at", "action").alias("entry"))
+    events = known.unionByName(asked, allowMissingColumns=True).withColumn("hour", F.date_trunc("hour", "fetched_at"))
+    # Every hour starts with the last entry of the hours before it.
+    hours = events.groupBy("domain", "hour").agg(F.max("entry").alias("entry"))
+    before = W.partitionBy("domain").orderBy("hour").rowsBetween(W.unboundedPreceding, -1)
+    carried = hours.withColumn("entry", F.last("entry", ignorenulls=True).over(before)).where("entry is not null")
+    carried = carried.select("domain", F.lit(None).cast("string").alias("host"), F.col("entry.listed_at").alias("fetched_at"), "entry", "hour")
+    until_now = W.partitionBy("domain", "hour").orderBy("fetched_at", F.col("host").asc_nulls_first()).rowsBetween(W.unboundedPreceding, 0)
+    found = events.unionByName(carried).withColumn("entry", F.last("entry", ignorenulls=True).over(until_now))
+    return found.where("host is not null").drop("hour")
 
 
 def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
@@ -44,20 +53,20 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     without a host, a date or an entry are not blocked.
     """
     pages = captures.drop("host", "domain", "listed_at", "blocked").withColumn("host", url_host("url"))
-    # A host has one domain per dot, and few entries cover it: one short row.
+    # A host has one domain per dot, of which only listed ones are looked up.
     labels = F.split("host", r"\.")
     above = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    hosts = pages.select("host").where("host is not null").distinct().select("host", F.explode(above).alias("domain"))
-    entry = F.struct(F.length("domain").alias("size"), "listed_at", "until", "domain", "action")
-    history = hosts.join(entry_intervals(entries), "domain").groupBy("host").agg(F.collect_list(entry).alias("history"))
-    in_force = F.filter(
-        "history",
-        lambda e: (e["listed_at"] <= F.col("fetched_at")) & (e["until"].isNull() | (F.col("fetched_at") < e["until"])),
-    )
-    judged = pages.join(history, "host", "left").withColumn("entry", F.array_max(in_force))
-    return judged.select(
-        *pages.columns,
-        F.col("entry.domain").alias("domain"),
-        F.col("entry.listed_at").alias("listed_at"),
-        F.coalesce(F.col("entry.action") == "block", F.lit(False)).alias("blocked"),
+    moments = pages.select("host", "fetched_at").where("host is not null and fetched_at is not null").distinct()
+    hosts = moments.select("host").distinct().select("host", F.explode(above).alias("domain"))
+    covered = hosts.join(entries.select(F.lower("domain").alias("domain")).distinct(), "domain")
+    found = entries_in_force(moments.join(covered, "host"), entries).where("entry.action in ('block', 'allow')")
+    judged = found.groupBy("host", "fetched_at").agg(F.max(F.struct(F.length("domain").alias("size"), "domain", "entry")).alias("best"))
+    judged = judged.select(
+        "host",
+        "fetched_at",
+        F.col("best.domain").alias("domain"),
+        F.col("best.entry.listed_at").alias("listed_at"),
+        (F.col("best.entry.action") == "block").alias("blocked"),
     )
+    judged = pages.join(judged, ["host", "fetched_at"], "left")
+    return judged.select(*pages.columns, "domain", "listed_at", F.coalesce("blocked", F.lit(False)).alias("blocked"))

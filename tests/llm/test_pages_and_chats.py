@@ -97,3 +97,24 @@ def test_entries_in_force_at_fetch_time(spark):
     assert sorted((r.url or "", r.fetched_at.day) for r in got.where("blocked").collect()) == [("http://x.BAD.example:80/p", 6), ("http://x.BAD.example:80/p", 10)]
     assert got.count() == 9 and filter_captures(captures, listed.limit(0)).where("blocked").count() == 0
     assert captures.limit(1).select(url_host("url")).first()[0] == "x.bad.example"
+
+
+def test_domain_with_very_many_entries(spark):
+    # Invented entries: one domain changes every 7 minutes, a host below it now and then.
+    start, minutes = dt.datetime(2025, 1, 1), lambda n: dt.timedelta(minutes=n)
+    actions = ("block", "allow", "remove", "block", "remove")
+    entries = [("big.example", actions[n % 5], start + minutes(7 * n)) for n in range(3000)]
+    entries += [("h3.big.example", actions[n % 3], start + minutes(1000 * n)) for n in range(20)]
+    captures = [(f"http://h{n % 9}.big.example/", start + minutes(37 * n - 50)) for n in range(600)]
+    got = filter_captures(spark.createDataFrame(captures, "url string, fetched_at timestamp"), spark.createDataFrame(entries, "domain string, action string, listed_at timestamp"))
+
+    def expected(url, at):
+        for domain in (url[7:-1], "big.example"):
+            past = [e for e in entries if e[0] == domain and e[2] <= at]
+            if past and past[-1][1] != "remove":
+                return domain, past[-1][2], past[-1][1] == "block"
+        return None, None, False
+
+    assert sorted((r.fetched_at, r.domain, r.listed_at, r.blocked) for r in got.collect()) == [(at, *expected(url, at)) for url, at in captures]
+    # Histories are never gathered into one value, which would have to fit in memory.
+    assert "collect_list" not in got._jdf.queryExecution().optimizedPlan().toString()
