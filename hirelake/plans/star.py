@@ -14,7 +14,7 @@ from hirelake.functions.text import sql_initcap
 from hirelake.operators.calendar import calendar_attributes, date_spine
 from hirelake.operators.ids import sequential_ids_by
 from hirelake.operators.joins import bounded_broadcast
-from hirelake.operators.lineage import reliable_checkpoint
+from hirelake.operators.lineage import staged
 from hirelake.schemas import DIM_DATE, FACT, conform
 
 # Silver column behind each name dimension, with the dimension's id and name columns.
@@ -44,29 +44,37 @@ class NameDimension:
 
 
 def name_dimensions(
-    silver: DataFrame, specs: dict[str, tuple[str, str, str]] = NAME_DIMENSIONS, max_broadcast_rows: int = 1_000_000
+    silver: DataFrame,
+    specs: dict[str, tuple[str, str, str]] = NAME_DIMENSIONS,
+    max_broadcast_rows: int = 1_000_000,
+    known: DataFrame | None = None,
 ) -> dict[str, NameDimension]:
     """Build every name dimension in one pass over silver.
 
     Each dimension holds the distinct normalised names (spaces trimmed,
     INITCAP over letter and digit runs) of its silver column, numbered 1..n in
     binary name order; NULL names are left out. The distinct raw values of
-    all columns are normalised once per value and numbered together, grouped
-    by dimension, so the whole family costs one small checkpoint whatever the
-    number of dimensions.
+    all columns are normalised once per value, numbered together and stored
+    with their ids, so every lookup of the run reads that one small table.
+
+    ``known`` (``field``, ``name``, ``id``) holds names that have an id already.
+    They keep it and stay, even when unused; only new names are numbered, from
+    the dimension's next free id on.
     """
     values = F.array(*[F.struct(F.lit(k).alias("field"), F.col(src).alias("raw")) for k, (src, _, _) in specs.items()])
     raw = silver.select(F.explode(values).alias("v")).select("v.*").where(F.col("raw").isNotNull()).distinct()
-    # The distinct raw values per dimension are counted while the names are
-    # numbered, in the same Spark job.
+    # The distinct raw values per dimension are counted while they are stored.
     observation = Observation()
     counted = raw.observe(observation, *[F.count_if(F.col("field") == k).alias(k) for k in specs])
-    names = counted.select("field", sql_initcap("raw").alias("name")).distinct()
-    numbered, totals = sequential_ids_by(names, "field", "name", "id")
+    normalized = staged(counted.withColumn("name", sql_initcap("raw")), "raw-names")
     raw_counts = {k: int(v or 0) for k, v in observation.get.items()}
-    normalized = raw.withColumn("name", sql_initcap("raw"))
-    n_names = sum(totals.values())
-    lookup = normalized.join(bounded_broadcast(numbered, n_names, max_broadcast_rows), ["field", "name"])
+    names = normalized.select("field", "name").distinct()
+    if known is None:
+        numbered, totals = sequential_ids_by(names, "field", "name", "id")
+    else:
+        numbered, totals = _extend_ids(names, known)
+    lookup = normalized.join(bounded_broadcast(numbered, sum(totals.values()), max_broadcast_rows), ["field", "name"])
+    lookup = staged(lookup.select("field", "raw", "id"), "name-lookup")
     dims = {}
     for key, (_, id_col, name_col) in specs.items():
         table = numbered.where(F.col("field") == key).select(F.col("id").alias(id_col), F.col("name").alias(name_col))
@@ -75,6 +83,17 @@ def name_dimensions(
     return dims
 
 
+def _extend_ids(names: DataFrame, known: DataFrame) -> tuple[DataFrame, dict]:
+    """Add the names that ``known`` lacks, with each field's next free ids."""
+    new, added = sequential_ids_by(names.join(known, ["field", "name"], "left_anti"), "field", "name", "id")
+    used = {row["field"]: row for row in known.groupBy("field").agg(F.max("id").alias("last"), F.count(F.lit(1)).alias("n")).collect()}
+    for field, row in used.items():
+        new = new.withColumn("id", F.when(F.col("field") == field, F.col("id") + row["last"]).otherwise(F.col("id")))
+    totals = {field: added.get(field, 0) + (used[field]["n"] if field in used else 0) for field in {*added, *used}}
+    # Stored, as the tables behind ``known`` may be replaced by the result.
+    return staged(known.select("field", "name", "id").unionByName(new), "name-ids"), totals
+
+
 def calendar_bounds(silver: DataFrame, params: RunParams = RunParams()) -> DataFrame:
     """One row: the earliest open date and the latest close date, open jobs
     counting as closing today, both as dates."""
@@ -138,7 +157,7 @@ def build_fact(
 
 @dataclass
 class Star:
-    """Silver (checkpointed), its dimensions and the fact of one run."""
+    """Silver (stored), its dimensions and the fact of one run."""
 
     silver: DataFrame
     dims: dict[str, NameDimension]
@@ -164,12 +183,15 @@ def build_star(
     params: RunParams = RunParams(),
     normalize_all_keys: bool = False,
     keys: tuple[str, ...] = tuple(NAME_DIMENSIONS),
+    stored: bool = False,
+    known: DataFrame | None = None,
 ) -> Star:
-    """Checkpoint silver once, then derive the calendar, the fact and the name
-    dimensions in ``keys`` from it. The fact has the ids of these only."""
-    silver = reliable_checkpoint(silver)
+    """Store silver once (unless it is ``stored``), then derive the calendar, the
+    fact and the name dimensions in ``keys`` from it. The fact has the ids of
+    these only. ``known`` names keep their ids, see :func:`name_dimensions`."""
+    silver = silver if stored else staged(silver, "silver")
     specs = {key: NAME_DIMENSIONS[key] for key in keys}
-    dims = name_dimensions(silver, specs, params.max_broadcast_rows) if keys else {}
+    dims = name_dimensions(silver, specs, params.max_broadcast_rows, known) if keys else {}
     dim_date = calendar_dimension(silver, params)
     fact = build_fact(silver, dims, params, normalize_all_keys)
     return Star(silver, dims, dim_date, fact, params)

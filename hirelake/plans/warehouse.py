@@ -10,6 +10,7 @@ warehouse folder and return the stored table read back.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -204,6 +205,22 @@ def join_date_roles(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     return out.select(*fact.columns, *[f"{r}_{a}" for r in ("open", "close") for a in attrs])
 
 
+def store_layers(
+    jobs: DataFrame, params: RunParams, store: Callable[[DataFrame, str, str], DataFrame], known: DataFrame | None = None
+) -> None:
+    """Derive silver, the dimensions, the calendar and the fact from bronze rows.
+
+    ``store(df, layer, name)`` keeps each table and returns it read back; the next
+    one derives from that. ``known`` names keep their ids.
+    """
+    silver = store(conform(silver_jobs(jobs, params), SILVER), "silver", "jobs_silver")
+    s = build_star(silver, params, stored=True, known=known)
+    for key in NAME_DIMENSIONS:
+        store(s.dim(key), "gold", f"dim_{key}")
+    store(conform(s.dim_date, DIM_DATE), "gold", "dim_date")
+    store(s.fact, "gold", "fact_jobs")
+
+
 def build_warehouse(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, root: str | None = None) -> DataFrame:
     """Daily full refresh: bronze, silver, five dimensions and the fact, stored.
 
@@ -232,17 +249,7 @@ def build_warehouse(spark: SparkSession, data_dir: str, params: RunParams = DEFA
         kept_obs.get.get("n"),
         listed_obs.get.get("n"),
     )
-    silver = store(conform(silver_jobs(bronze, params), SILVER), "silver", "jobs_silver")
-    s = build_star(silver, params)
-    for key, table in (
-        ("company", "dim_company"),
-        ("department", "dim_department"),
-        ("location", "dim_location"),
-        ("title", "dim_title"),
-    ):
-        store(s.dim(key), "gold", table)
-    store(conform(s.dim_date, DIM_DATE), "gold", "dim_date")
-    store(s.fact, "gold", "fact_jobs")
+    store_layers(bronze, params, store)
     return spark.createDataFrame(counts, "table_name string, row_count long")
 
 

@@ -9,6 +9,8 @@ Repeated copies are removed at the job-element level on
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -32,12 +34,14 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """
     ok_status = F.coalesce(F.col("http_status") == 200, F.lit(False))
     has_body = F.col("body").isNotNull() & (F.length("body") > 0)
-    # try_parse_json stops after one complete value. Within brackets the body
-    # must be exactly one element, so trailing text, a second value or an extra
-    # bracket is no complete JSON.
-    within = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    # try_parse_json stops after one complete value, whatever follows. Put in an
+    # array before a marker that no body can hold, a complete body leaves exactly
+    # two elements and the marker is the second; anything else cuts it off.
+    marker = uuid.uuid4().hex
+    within = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{marker}"]')))
     values = _vget(within, "$", "array<variant>")
-    doc = F.when(ok_status & has_body & (F.size(values) == 1), _vget(within, "$[0]", "variant"))
+    complete = (F.size(values) == 2) & (_vget(within, "$[1]", "string") == marker)
+    doc = F.when(ok_status & has_body & complete, _vget(within, "$[0]", "variant"))
     parsed = payloads.withColumn("doc", doc)
     jobs = _vget(F.col("doc"), "$.jobs", "array<variant>")
     parsed = parsed.withColumn("jobs", jobs)

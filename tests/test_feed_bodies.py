@@ -19,6 +19,10 @@ BODIES = [
     ('{"jobs":[{"id":1}]} {"jobs":[]}', 200, "bad_json"),
     ('{"jobs":[{"id":1}]}}', 200, "bad_json"),
     ('{"jobs":[{"id":1}]},{}', 200, "bad_json"),
+    ('{"jobs":[{"id":1}]}]', 200, "bad_json"),
+    ('{"jobs":[{"id":1}]}] x', 200, "bad_json"),
+    ('{"jobs":[{"id":1}]}, "x"] ', 200, "bad_json"),
+    ('{"jobs":[{"id":1', 200, "bad_json"),
     ("5 x", 200, "bad_json"),
     ("5", 200, "no_jobs"),
     ("[1]", 200, "no_jobs"),
