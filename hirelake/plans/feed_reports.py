@@ -177,3 +177,33 @@ def board_listing_churn(spark: SparkSession, data_dir: str, params: RunParams =
         F.weekofyear(day).alias("iso_week"),
     ).agg(F.sum("added").cast("long").alias("n_added"), F.sum("removed").cast("long").alias("n_removed"))
     return weekly.withColumn("net_change", F.col("n_added") - F.col("n_removed"))
+
+
+def unusual_counts(payloads: DataFrame, days: int = 28, least: int = 3, factor: float = 2.0) -> DataFrame:
+    """Compare each payload's ``n_jobs`` with the median of its board's payloads
+    fetched in the ``days`` before, if there are at least ``least``.
+
+    ``alert`` is ``drop`` below a ``factor``-th of the median and ``jump`` above
+    ``factor`` times it. Payloads of one fetch time do not count for each other.
+    A board's fetches are dealt into stretches of ``days``; each row also goes to
+    the next stretch, where it only counts as past, so no task sorts a whole board.
+    """
+    span = days * 86_400_000_000
+    timed = payloads.withColumn("micros", F.unix_micros(F.col("fetched_at").cast("timestamp")))
+    own = F.floor(F.col("micros") / span)
+    timed = timed.withColumn("own", own).withColumn("stretch", F.explode(F.array(own, own + 1)))
+    past = Window.partitionBy("board_id", "stretch").orderBy("micros").rangeBetween(-span, -1)
+    timed = timed.withColumn("usual_jobs", F.when(F.count("n_jobs").over(past) >= least, F.percentile("n_jobs", F.lit(0.5)).over(past)))
+    alert = F.when(F.col("n_jobs") * factor < F.col("usual_jobs"), "drop").when(F.col("n_jobs") > F.col("usual_jobs") * factor, "jump")
+    return timed.where("own = stretch").select("payload_id", "board_id", "fetched_at", "n_jobs", "usual_jobs", alert.alias("alert"))
+
+
+def row_count_alerts(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Every usable listing with its job count, the board's usual one, and an
+    alert when they are far apart."""
+    prepare_session(spark)
+    fetched = read_feed_payloads(spark, data_dir).where(F.col("fetched_at") <= ntz(params.at))
+    listings = payload_summary(parse_payloads(fetched)).where(is_valid())
+    listings = listings.select("payload_id", "board_id", "fetched_at", F.col("n_distinct_ids").alias("n_jobs"))
+    # Stored, so that bodies are parsed once however the window is computed.
+    return unusual_counts(staged(listings, "listing-counts"))

@@ -76,3 +76,15 @@ SELECT board_id, CAST(isoyear(ts) AS INTEGER) AS iso_year, CAST(weekofyear(ts) A
   CAST(sum(added) AS BIGINT) AS n_added, CAST(sum(removed) AS BIGINT) AS n_removed,
   CAST(sum(added) - sum(removed) AS BIGINT) AS net_change
 FROM events GROUP BY ALL"""
+
+# Brute force on purpose: every listing against all others of its board.
+ROW_COUNT_ALERTS_SQL = f"""WITH {FEED_CTES},
+listing AS (SELECT p.payload_id, p.board_id, p.fetched_at, count(DISTINCT f.job_id) AS n_jobs
+  FROM payload_docs p LEFT JOIN flat_elements f ON f.payload_id = p.payload_id
+  WHERE (reason IS NULL OR reason = 'empty') AND p.fetched_at <= {AT} GROUP BY ALL),
+usual AS (SELECT a.payload_id, a.board_id, a.fetched_at, a.n_jobs,
+    CASE WHEN count(b.payload_id) >= 3 THEN median(b.n_jobs) END AS usual_jobs
+  FROM listing a LEFT JOIN listing b
+    ON b.board_id = a.board_id AND b.fetched_at < a.fetched_at AND b.fetched_at >= a.fetched_at - INTERVAL 28 DAY
+  GROUP BY ALL)
+SELECT *, CASE WHEN n_jobs < usual_jobs / 2 THEN 'drop' WHEN n_jobs > usual_jobs * 2 THEN 'jump' END AS alert FROM usual"""

@@ -287,3 +287,29 @@ def time_to_fill_survival(
     return days.withColumn("share_unfilled", share).where("n_filled > 0").select(
         "dept_name", "days_open", "n_at_risk", "n_filled", "share_unfilled"
     )
+
+
+CUBE = ("dept_name", "loc_name", "company_name", "open_year")
+
+
+def hiring_cube(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, source: Star | None = None) -> DataFrame:
+    """The fill measures for every combination of department, location, company
+    and year opened, with all subtotals and the grand total.
+
+    ``grouped_by`` names a row's columns and so tells a missing name from a
+    subtotal. Jobs are first reduced to one row of sums per full combination;
+    only these are grouped sixteen times, and means are taken over jobs.
+    """
+    s = source or star(spark, data_dir, params, keys=("department", "location", "company"))
+    jobs = _open_parts(s.with_names(keys=("department", "location", "company")))
+    filled = F.when(F.col("open_date_id").isNotNull(), F.col("time_to_fill_days"))
+    sums = [F.sum(filled).alias("filled"), F.count(filled).alias("n_filled"), F.sum("duration_days").alias("duration"), F.count("duration_days").alias("n_duration")]
+    counts = ("n_jobs", "n_open", "n_closed", "n_missing_open_date")
+    cells = jobs.groupBy(*CUBE).agg(*fill_measures(), *sums).drop("avg_time_to_fill_days", "avg_duration_days")
+    names = F.concat_ws(",", *[F.when(F.grouping(c) == 0, c) for c in CUBE])
+    return cells.cube(*CUBE).agg(
+        names.alias("grouped_by"),
+        *[F.sum(c).alias(c) for c in counts],
+        F.try_divide(F.sum("filled"), F.sum("n_filled")).alias("avg_time_to_fill_days"),
+        F.try_divide(F.sum("duration"), F.sum("n_duration")).alias("avg_duration_days"),
+    ).select("grouped_by", *CUBE, *counts, "avg_time_to_fill_days", "avg_duration_days")

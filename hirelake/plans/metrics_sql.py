@@ -125,3 +125,11 @@ JOB_DETAILS_SQL = CORE_CTES + """SELECT f.job_id, t.title_name, d.dept_name, l.l
   job_status, time_to_fill_days, duration_days
 FROM fact_jobs f LEFT JOIN dim_title t USING (title_id) LEFT JOIN dim_department d USING (dept_id)
 LEFT JOIN dim_location l USING (loc_id) LEFT JOIN dim_company c USING (company_id)"""
+
+_CUBE = "dept_name, loc_name, company_name, open_year"
+
+HIRING_CUBE_SQL = CORE_CTES + f"""SELECT concat_ws(',', {", ".join(f"CASE WHEN grouping({c}) = 0 THEN '{c}' END" for c in _CUBE.split(", "))}) AS grouped_by,
+  {_CUBE}, {_MEASURES}
+FROM (SELECT f.*, d.dept_name, l.loc_name, c.company_name, {_OPEN_PARTS} FROM fact_jobs f
+  LEFT JOIN dim_department d USING (dept_id) LEFT JOIN dim_location l USING (loc_id) LEFT JOIN dim_company c USING (company_id))
+GROUP BY CUBE ({_CUBE})"""
