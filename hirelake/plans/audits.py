@@ -59,7 +59,11 @@ def quality_report(spark: SparkSession, data_dir: str, params: RunParams = DEFAU
     one grouped pass serving both of its tests.
     """
     build_warehouse(spark, data_dir, params, root)
-    root = root or warehouse_root(spark)
+    return declared_results(spark, root or warehouse_root(spark))
+
+
+def declared_results(spark: SparkSession, root: str) -> DataFrame:
+    """One row per declared test with its failures in the tables under ``root``."""
     results = None
     for layer, name, column, tests in DECLARED_TESTS:
         table = spark.read.parquet(layer_path(root, layer, name)).select(column)

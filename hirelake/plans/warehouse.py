@@ -221,7 +221,9 @@ def store_layers(
     store(s.fact, "gold", "fact_jobs")
 
 
-def build_warehouse(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, root: str | None = None) -> DataFrame:
+def build_warehouse(
+    spark: SparkSession, data_dir: str, params: RunParams = DEFAULT, root: str | None = None, register: bool = True
+) -> DataFrame:
     """Daily full refresh: bronze, silver, five dimensions and the fact, stored.
 
     Each step reads the table the previous step stored, so lineage is cut at
@@ -232,7 +234,7 @@ def build_warehouse(spark: SparkSession, data_dir: str, params: RunParams = DEFA
     counts: list[tuple[str, int]] = []
 
     def store(df: DataFrame, layer: str, name: str) -> DataFrame:
-        stored = materialize_table(df, layer, name, root)
+        stored = materialize_table(df, layer, name, root, register=register)
         counts.append((f"{layer}.{name}", stored.count()))
         return stored
 

@@ -49,14 +49,17 @@ def materialize_table(
     name: str,
     root: str | None = None,
     partition_by: Sequence[str] = (),
+    register: bool = True,
 ) -> DataFrame:
     """Store ``df`` as table ``layer.name``, replacing any earlier version, and
-    return the stored table read back."""
+    return the stored table read back. Without ``register``, the catalog does not
+    learn of it."""
     spark = df.sparkSession
     root = root or warehouse_root(spark)
     path = layer_path(root, layer, name)
     replace_table(df, path, partition_by)
-    register_table(spark, layer, name, path)
+    if register:
+        register_table(spark, layer, name, path)
     return spark.read.parquet(path)
 
 
