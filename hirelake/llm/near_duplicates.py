@@ -27,7 +27,9 @@ SKETCH = 64
 # Linked documents share at least 48 of 64 retained values on average. Fewer
 # than 26 (40 %) is over six standard deviations away, one pair in ten billion.
 SURE_SHARE = 0.4
+# A task holds two blocks and a matrix of all pairs of their documents.
 BLOCK_SHINGLES = 250_000
+BLOCK_DOCUMENTS = 1_000
 
 
 def shingle_sets(words: Words) -> list[np.ndarray]:
@@ -123,7 +125,7 @@ def _blocks(groups: DataFrame) -> DataFrame:
     """Split groups into blocks of bounded size and pair the blocks, so that
     any two nodes of a group meet in a task of bounded size."""
     sizes = groups.groupBy("pivot").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("total")).where("n > 1")
-    n_blocks = F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int")
+    n_blocks = F.ceil(F.greatest(F.col("total") / BLOCK_SHINGLES, F.col("n") / BLOCK_DOCUMENTS)).cast("int")
     split = groups.join(sizes, "pivot").withColumn("blocks", n_blocks).withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     others = F.expr("if(blocks = 1, array(0), filter(sequence(0, blocks - 1), i -> i <> own))")
     pairs = split.withColumn("other", F.explode(others))

@@ -3,6 +3,7 @@
 import random
 import re
 
+from hirelake.llm import near_duplicates as near_duplicates_module
 from hirelake.llm.near_duplicates import document_groups, near_duplicates
 from tests.support import data_dir
 
@@ -57,3 +58,14 @@ def test_copies_with_edits(spark):
 def test_landed_documents(spark):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").collect()]
     assert rows_of(document_groups(spark, data_dir("sf0.01"))) == brute_force(rows)
+
+
+def test_many_short_documents_are_dealt_into_small_blocks(spark, monkeypatch):
+    # Invented six-word texts that share five words: few shingles, many documents.
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_DOCUMENTS", 20)
+    rng = random.Random(9)
+    rows = [(i, f"same five words as w{rng.randrange(300)}") for i in range(150)]
+    rows += [(150 + i, " ".join([f"x{j}" for j in range(30)] + ["end"] * (i % 3))) for i in range(60)]
+    sizes = near_duplicates_module._blocks(spark.createDataFrame([(i, 0, 2) for i in range(150)], "node long, pivot long, n_shingles long"))
+    assert max(r["count"] for r in sizes.groupBy("low", "high").count().collect()) < 60
+    assert rows_of(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))) == brute_force(rows)
