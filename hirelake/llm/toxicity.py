@@ -176,10 +176,15 @@ def text_scorer(documents: DataFrame, labels: DataFrame):
 
 def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score below ``CUT``, with all their columns."""
-    rows = documents.select(F.struct("*").alias("row"), "text")
-    row_type = rows.schema["row"].dataType.simpleString()
-    scored = rows.mapInArrow(text_scorer(documents, labels), f"row {row_type}, score double")
-    return scored.where(F.col("score") < CUT).select("row.*")
+    scorer = text_scorer(documents, labels)
+
+    # Only the text goes to Python, and only its score comes back.
+    @F.arrow_udf("double")
+    def score(text: pa.Array) -> pa.Array:
+        parts = [part["score"] for part in scorer(iter([pa.record_batch([text], names=["text"])]))]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.float64())
+
+    return documents.where(score("text") < CUT)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
