@@ -8,6 +8,7 @@ to find where the passage starts and ends.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -17,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.config import scratch_dir
 from hirelake.llm.bit_filter import bit_filter, may_match, split_by_key
 from hirelake.llm.decontamination import winnow
 from hirelake.llm.words import NOT_ALPHANUMERIC, lists, run_hashes, signed, split_words, text_parts
@@ -30,6 +32,8 @@ GAP_COST = 0.1  # per word between two seeds, in either document
 MAX_GAP = 20  # words between aligned runs of one passage
 MIN_RUN = 5  # equal words that let a passage go on after a change
 MIN_EQUAL = 0.8  # share of a passage's words that are equal
+FEW_SEEDS = 3  # pairs with so few seeds are first judged by the words around them
+AROUND = 2 * MIN_WORDS + MAX_GAP  # words on each side of a seed for that
 
 
 def chains(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
@@ -99,7 +103,7 @@ def _runs_before(a: np.ndarray, b: np.ndarray, i: int, j: int, low: tuple[int, i
     return [[i - x - n, j - y - n, n] for x, y, n in reversed(found)]
 
 
-def align(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int, int]]:
+def align(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray, min_equal: float = MIN_EQUAL) -> list[tuple[int, int, int, int]]:
     """Align word arrays along one chain of matches. Returns the passages as
     (start, end) in ``a`` and in ``b``."""
     runs: list[list[int]] = []  # equal runs: start in a, start in b, length
@@ -131,7 +135,7 @@ def align(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray) -> list[tu
             continue
         part, last = runs[first:k], runs[k - 1]
         start, end = part[0][0], last[0] + last[2]
-        if end - start > MIN_WORDS and sum(r[2] for r in part) >= MIN_EQUAL * (end - start):
+        if end - start > MIN_WORDS and sum(r[2] for r in part) >= min_equal * (end - start):
             found.append((start, end, part[0][1], last[1] + last[2]))
         first = k
     return found
@@ -174,6 +178,28 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*ids, *(pa.array(rows[:, k]) for k in range(1, 5))], names=["doc", "first_doc", "start", "end", "first_start", "first_end"])
 
 
+def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs in which something longer than ``MIN_WORDS`` goes on around a seed,
+    however many of its words are equal."""
+    for batch in batches:
+        at, first_at = batch["at"].to_numpy(), batch["first_at"].to_numpy()
+        keep = np.zeros(len(batch), bool)
+        for i in range(len(batch)):
+            a, b = (batch[c][i].values.to_numpy() for c in ("words", "first_words"))
+            keep[i] = bool(align(a, b, at[i : i + 1], first_at[i : i + 1], min_equal=0))
+        yield batch.select(["doc", "first_doc"]).filter(pa.array(keep))
+
+
+def _bucketed(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Store ``rows`` in buckets by ``key``: joins on it then shuffle the other side
+    only, however often they are made."""
+    spark, table = rows.sparkSession, f"{name}_{uuid.uuid4().hex}"
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = rows.repartition(n, key).write.bucketBy(n, key).sortBy(key)
+    writer.option("path", scratch_dir(spark, name)).saveAsTable(table)
+    return spark.table(table)
+
+
 def document_key(doc_id: str = "doc_id", text: str = "text") -> F.Column:
     """Names a document by its id and text; equal rows are one document."""
     return F.xxhash64(doc_id, text)
@@ -210,10 +236,21 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
                 column = lists(signed(words.hashes).astype(np.int32), words.counts)
                 yield pa.RecordBatch.from_arrays([part["doc"], column], names=["doc", "words"])
 
-    words = staged(keyed.mapInArrow(words_of, "doc bigint, words array<int>").dropDuplicates(["doc"]), "passage-words")
-    # Both sides grow with the corpus, so neither is broadcast at any size.
+    words = keyed.mapInArrow(words_of, "doc bigint, words array<int>").dropDuplicates(["doc"])
+    words = _bucketed(words, "doc", "passage_words")
     first_words = words.select(F.col("doc").alias("first_doc"), F.col("words").alias("first_words"))
-    both = pairs.hint("merge").join(words, "doc").hint("merge").join(first_words, "first_doc")
+    # Most pairs share a few seeds by chance. Only the words around these are sent;
+    # whole texts go with pairs that can hold a passage.
+    few = F.size("seeds") <= FEW_SEEDS
+    near = pairs.where(few).select("doc", "first_doc", F.inline("seeds"))
+    for texts, side, place in ((words, "words", "at"), (first_words, "first_words", "first_at")):
+        low = F.greatest(F.col(place) - AROUND, F.lit(0))
+        cut = F.slice(side, low + 1, F.lit(2 * AROUND + SEED))
+        near = near.hint("merge").join(texts, texts.columns[0]).withColumns({side: cut, place: F.col(place) - low})
+    promising = staged(near.mapInArrow(_promising, "doc bigint, first_doc bigint").distinct(), "passage-promising")
+    whole = pairs.where(~few).unionByName(pairs.where(few).join(promising, ["doc", "first_doc"], "left_semi"))
+    # Both sides grow with the corpus, so neither is broadcast at any size.
+    both = whole.hint("merge").join(words, "doc").hint("merge").join(first_words, "first_doc")
     return both.mapInArrow(_passages, "doc bigint, first_doc bigint, start int, end int, first_start int, first_end int")
 
 

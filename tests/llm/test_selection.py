@@ -4,8 +4,11 @@ import random
 
 from pyspark.sql import functions as F
 
+from hirelake.llm import repeated_passages as passages_module
 from hirelake.llm.mixing import leaf_budgets, mix_sources
 from hirelake.llm.repeated_passages import document_key, drop_repeats, repeated_passages
+from hirelake.sources.tables import read_table
+from tests.support import data_dir
 
 
 def test_passages_with_small_changes(spark):
@@ -62,3 +65,13 @@ def test_mix_meets_budgets(spark):
     total, used = sum(1 + i % 7 for i in range(4000)), sum(len(r.text.split()) * r.epochs for r in out.collect())
     assert total / 2 <= used <= total / 2 + 8 * 7
     assert mix_sources(df.limit(0), F.lit("all"), 0.5, {}).count() == 0
+
+
+def test_pairs_with_few_seeds_keep_all_their_passages(spark, monkeypatch):
+    """Judging pairs by the words around few seeds first loses no passage."""
+    documents = read_table(spark, data_dir("sf0.01"), "documents")
+    columns = ["doc", "first_doc", "start", "end", "first_start", "first_end"]
+    found = sorted(map(tuple, repeated_passages(documents).select(*columns).collect()))
+    monkeypatch.setattr(passages_module, "FEW_SEEDS", 0)
+    whole = sorted(map(tuple, repeated_passages(documents).select(*columns).collect()))
+    assert found == whole and len(found) > 50
