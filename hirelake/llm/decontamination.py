@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from hirelake.sources.tables import read_table
 WINDOW = 13
 GRAM = 5
 
+_SPANS = "array<struct<start:int,end:int>>"
 _SEEDS = "array<struct<key:bigint,at:int,size:int,around:array<bigint>>>"
 _SEED_TYPE = pa.list_(
     pa.struct([("key", pa.int64()), ("at", pa.int32()), ("size", pa.int32()), ("around", pa.list_(pa.int64()))])
@@ -95,6 +97,25 @@ def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part["item_id"].slice(i, 1), seeds], names=["item_id", "seeds"])
 
 
+def _merge_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sort the word ranges of each row and unite those that touch or overlap."""
+    for batch in batches:
+        ranges = batch["spans"]
+        start, end = (ranges.flatten().field(i).to_numpy().astype(np.int64) for i in (0, 1))
+        row = np.repeat(np.arange(len(batch)), pc.list_value_length(ranges).to_numpy())
+        # Apart from each other on one line, all rows are merged in one pass.
+        shift = row * (end.max(initial=0) + 1)
+        order = np.argsort(start + shift)
+        start, reach = (start + shift)[order], np.maximum.accumulate((end + shift)[order])
+        first = np.flatnonzero(np.append(True, start[1:] > reach[:-1])[: len(start)])
+        last = np.append(first[1:], len(start))[: len(first)] - 1
+        shift = shift[first]
+        merged = [pa.array((x - shift).astype(np.int32)) for x in (start[first], reach[last])]
+        offsets = np.append(0, np.cumsum(np.bincount(row[first], minlength=len(batch)))).astype(np.int32)
+        spans = pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(merged, names=["start", "end"]))
+        yield pa.RecordBatch.from_arrays([batch["row"], spans], names=["row", "spans"])
+
+
 def mark_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Count the words of every document that lie in a benchmark window.
 
@@ -137,18 +158,9 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         .where("size(windows) > 0")
         .select("row", "item_id", F.expr("transform(windows, i -> struct(first + i as start, first + i + size as end))").alias("windows"))
     )
-    # The windows of a document are at most as many as its words.
-    spans = hits.select("row", F.explode("windows").alias("w")).groupBy("row").agg(F.array_sort(F.collect_set("w")).alias("w"))
-    spans = spans.select(
-        "row",
-        F.expr(
-            """aggregate(w, cast(array() as array<struct<start:int,end:int>>), (done, x) ->
-                 if(size(done) > 0 and x.start <= element_at(done, -1).end,
-                    concat(slice(done, 1, size(done) - 1),
-                           array(struct(element_at(done, -1).start as start, greatest(element_at(done, -1).end, x.end) as end))),
-                    concat(done, array(x))))"""
-        ).alias("spans"),
-    )
+    # The windows of a document are at most as many as its words, for each window size.
+    spans = hits.select("row", F.explode("windows").alias("w")).groupBy("row").agg(F.collect_set("w").alias("spans"))
+    spans = spans.mapInArrow(_merge_ranges, f"row bigint, spans {_SPANS}")
     found = hits.groupBy("row").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
     return (
         marked.select("row", "doc_id", "n_words")
@@ -159,7 +171,7 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             "n_words",
             F.expr("aggregate(coalesce(spans, array()), 0L, (n, s) -> n + s.end - s.start)").alias("n_hit"),
             F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
-            F.coalesce("spans", F.array().cast("array<struct<start:int,end:int>>")).alias("spans"),
+            F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"),
         )
     )
 

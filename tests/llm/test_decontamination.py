@@ -53,6 +53,15 @@ def test_made_up_rows(spark):
     assert mark_contamination(docs.limit(0), bench).count() == 0
 
 
+def test_very_many_hit_ranges(spark):
+    # Every other word is an item of one word, so no two hit ranges touch.
+    docs = spark.createDataFrame([(1, "hit miss " * 100_000), (2, "miss hit hit"), (3, "miss")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "hit")], "item_id long, text string")
+    got = {r.doc_id: r for r in mark_contamination(docs, bench).collect()}
+    assert [(s.start, s.end) for s in got[1].spans] == [(i, i + 1) for i in range(0, 200_000, 2)]
+    assert [(s.start, s.end) for s in got[2].spans] == [(1, 3)] and got[3].spans == []
+
+
 def test_landed_documents(spark):
     read = lambda t: spark.read.parquet(f"{data_dir('sf0.01')}/{t}.parquet")
     expected = brute_force(read("documents").select("doc_id", "text").collect(), read("benchmark").select("item_id", "text").collect())
