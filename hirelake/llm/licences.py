@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -22,21 +23,42 @@ from hirelake.sources.tables import read_table
 # Phrases that are searched for word by word, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Notices that are searched for with errors, and their labels.
-NOTICES = {
-    "licensed under the apache license": "apache",
-    "released under the mit license": "mit",
-    "permission is hereby granted free of charge to any person": "mit",
-    "redistribution and use in source and binary forms": "bsd",
-    "licensed under the gnu general public license": "gpl",
-    "gnu lesser general public license": "lgpl",
-    "mozilla public license": "mpl",
-    "creative commons attribution": "cc-by",
-    "licensed under cc by": "cc-by",
-    "dedicated to the public domain": "public-domain",
-    "all rights reserved": "reserved",
+# Licences that a notice can name, and their labels.
+LICENCES = {
+    "agpl": "agpl",
+    "apache": "apache",
+    "artistic": "artistic",
+    "boost software": "boost",
+    "bsd": "bsd",
+    "eclipse public": "epl",
+    "gnu affero general public": "agpl",
+    "gnu general public": "gpl",
+    "gnu lesser general public": "lgpl",
+    "gpl": "gpl",
+    "isc": "isc",
+    "lgpl": "lgpl",
+    "mit": "mit",
+    "mozilla public": "mpl",
+    "mpl": "mpl",
+    "zlib": "zlib",
+}
+
+# Notices that are searched for with errors: the words that name the licence, and the label.
+NOTICES = {f"{verb} under the {name} license": (name, label) for name, label in LICENCES.items() for verb in ("licensed", "released", "distributed")} | {
+    "permission is hereby granted free of charge to any person": ("", "mit"),
+    "redistribution and use in source and binary forms": ("", "bsd"),
+    "permission to use copy modify and or distribute this software": ("", "isc"),
+    "gnu lesser general public license": ("lesser", "lgpl"),
+    "gnu affero general public license": ("affero", "agpl"),
+    "mozilla public license": ("mozilla", "mpl"),
+    "creative commons attribution": ("attribution", "cc-by"),
+    "licensed under cc by": ("cc by", "cc-by"),
+    "released under cc0": ("cc0", "public-domain"),
+    "dedicated to the public domain": ("public domain", "public-domain"),
+    "all rights reserved": ("reserved", "reserved"),
 }
 LETTERS_PER_ERROR = 10
+LONG_NAME = 6  # letters from which a word of the licence's name may have an error
 
 _FOLD = bytes(0x20 if b in NOT_ALPHANUMERIC else b + 32 if 65 <= b < 91 else b for b in range(256))
 _MATCHES = "array<struct<label:string,first_word:bigint,last_word:bigint,errors:int>>"
@@ -45,16 +67,23 @@ _MATCH_TYPE = pa.list_(pa.struct([("label", pa.string()), ("first_word", pa.int6
 
 class NoticeSearch:
     """Finds phrases and notices in texts of lower-case words that are
-    separated and surrounded by single spaces."""
+    separated and surrounded by single spaces.
+
+    A notice may have an error for every ten letters, but the words that name
+    its licence must be there: short ones unchanged, long ones with one error
+    at most. Otherwise errors could turn one licence's notice into another's.
+    """
 
     def __init__(self) -> None:
-        found: dict[str, list] = {f" {p} ": [(p, None, 0, 0)] for p in PHRASES}
-        for notice in NOTICES:
+        found: dict[str, list] = {f" {p} ": [(p, None, None, 0, 0)] for p in PHRASES}
+        for notice, (name, _) in NOTICES.items():
             errors = len(notice) // LETTERS_PER_ERROR
             pattern = regex.compile(f"(?b)(?:{notice}){{e<={errors}}}")
+            words = (f"(?:{w}){{e<=1}}" if len(w) >= LONG_NAME else w for w in name.split())
+            named = regex.compile(f" {' '.join(words)} ") if name else None
             cuts = [len(notice) * i // (errors + 1) for i in range(errors + 2)]
             for low, high in zip(cuts, cuts[1:]):
-                found.setdefault(notice[low:high], []).append((notice, pattern, low, errors))
+                found.setdefault(notice[low:high], []).append((notice, pattern, named, low, errors))
         self.pieces = ahocorasick.Automaton()
         for piece, uses in found.items():
             self.pieces.add_word(piece, (len(piece), uses))
@@ -62,23 +91,28 @@ class NoticeSearch:
 
     def __call__(self, text: str) -> tuple[list[int], set[str], list[dict]]:
         """Start words and labels of the phrases, and the notices' matches."""
-        starts, labels, spans = [], set(), {}
+        spaces = np.flatnonzero(np.frombuffer(text.encode("latin-1"), np.uint8) == 32)
+        starts, labels, spans, tried = [], set(), {}, {}
         for end, (size, uses) in self.pieces.iter(text):
             start = end + 1 - size
-            for notice, pattern, offset, errors in uses:
+            for notice, pattern, named, offset, errors in uses:
                 if pattern is None:
-                    starts.append(text.count(" ", 0, start))
+                    starts.append(start)
                     labels.add(PHRASES[notice])
                     continue
-                low = max(0, start - offset - errors)
-                match = pattern.search(text, low, start - offset + len(notice) + errors)
-                if match:
-                    # Pieces of one notice find the same place again.
-                    a, b = text.count(" ", 0, match.start() + 1) - 1, text.count(" ", 0, match.end()) - 1
-                    best = spans.get((NOTICES[notice], a), (b, errors + 1))
-                    spans[NOTICES[notice], a] = min(best, (b, sum(match.fuzzy_counts)), key=lambda x: x[1])
+                at = start - offset
+                low, high = max(0, at - errors), at + len(notice) + errors
+                # Pieces of one notice find the same place again.
+                if tried.get(notice) == at or named and not named.search(text, max(0, low - 1), high + 1):
+                    continue
+                tried[notice] = at
+                match = pattern.search(text, low, high)
+                if match and (not named or named.search(text, max(0, match.start() - 1), match.end() + 1)):
+                    a, b = (int(x) for x in np.searchsorted(spaces, (match.start() + 1, match.end())) - 1)
+                    label = NOTICES[notice][1]
+                    spans[label, a] = min(spans.get((label, a), (b, errors + 1)), (b, sum(match.fuzzy_counts)), key=lambda x: x[1])
         matches = [{"label": l, "first_word": max(0, a), "last_word": b, "errors": e} for (l, a), (b, e) in sorted(spans.items())]
-        return starts, labels, matches
+        return np.searchsorted(spaces, starts).tolist(), labels, matches
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

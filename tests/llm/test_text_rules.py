@@ -53,6 +53,26 @@ def test_licence_phrases_and_typing_errors(spark):
     assert not got[5].notices
 
 
+def test_errors_never_name_another_licence(spark):
+    # Invented notices; the last three have typing errors.
+    texts = {
+        "released under the gpl license": ["gpl"], "Released under the BSD license.": ["bsd"], "released under the isc license": ["isc"],
+        "released under the mpl license": ["mpl"], "licensed under cc nc": [], "creative commons noncommercial": [], "released under the xyz license": [],
+        "licenced under the MIT licence": ["mit"], "Licensed under the Apche License": ["apache"], "released undr the gpl licence": ["gpl"],
+    }
+    docs = spark.createDataFrame([(t, t, 1, "x") for t in texts] * 2, "doc_id string, text string, places int, notices string")
+    got = [(r.doc_id, sorted({n.label for n in r.notices})) for r in licence_notices(docs).collect()]
+    assert sorted(got) == sorted([*texts.items()] * 2)
+    assert licence_notices(docs.limit(0)).count() == 0
+
+
+def test_places_in_a_very_long_text(spark):
+    # Each phrase is counted from the start of the text, which took minutes when done anew for every phrase.
+    docs = spark.createDataFrame([(1, "cc by x " * 300_000)], "doc_id long, text string")
+    got = licence_notices(docs).selectExpr("n_words", "size(places) n", "array_max(places) last").first()
+    assert tuple(got) == (900_000, 300_000, 899_997)
+
+
 def test_toxicity_on_held_out_labels(spark):
     scores = document_toxicity(spark, data_dir("sf0.1")).where("held_out")
     labels = spark.read.parquet(f"{data_dir('sf0.1')}/labels.parquet")
