@@ -30,24 +30,30 @@ SAMPLE_PAGES = 32  # different pages that a place remembers, the same ones in al
 FLUSH_HOSTS = 2000  # hosts whose trees a task holds before it hands them on
 HOST_PARTS = 64  # groups that the trees of one host are merged in first
 
+DEPTH = 100  # levels of a tree; places further down count as children of the last one
+
 # Elements that never hold main text, and class and id names that mark such regions, but never the page or its article.
-ASIDE_TAGS = frozenset("head nav header footer aside form button select textarea noscript template iframe svg dialog menu".split())
+ASIDE_TAGS = frozenset("head nav header footer aside button select textarea noscript template iframe svg dialog menu".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies footer header menu nav navbar "
     "navigation newsletter notice popup promo promotion related share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
 FRAMES = frozenset("html body main article".split())
+# Elements that start and end a block of text. All others are part of the text around them.
 BLOCKS = frozenset(
-    "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li "
-    "main ol p pre section summary table tbody td tfoot th thead tr ul".split()
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 "
+    "h5 h6 head header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead title tr ul".split()
 )
+LISTED = frozenset("li td th tr dd dt".split())  # each ends where the next one starts
+CONTAINERS = frozenset("ul ol dl table div article section form".split())  # what is open around them stays open
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# Quotes only count where an attribute's value starts.
+_VALUE = r"=\s*+(?:\"[^\"]*+\"?+|'[^']*+'?+|[^\s>]*+)"
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
-    re.I | re.S,
+    rf"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*+)((?:[^>=]++|{_VALUE})*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.I | re.S
 )
-_NAME = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_ATTRIBUTE = re.compile(rf"([^\s/>=]++)(?:\s*+({_VALUE}))?+")
 
 
 class Node:
@@ -56,14 +62,16 @@ class Node:
     copies count once. ``fixed`` has the digests of the texts that all of them
     have here, and ``varies`` tells whether they have others too. ``hints`` are
     the places of a page around this one, or itself, whose names contain the
-    word for an aside, as in "side-menu" and "has-sidebar"."""
+    word for an aside, as in "side-menu" and "has-sidebar", and ``form`` is the
+    outermost form around it."""
 
-    __slots__ = ("key", "aside", "children", "pages", "fixed", "varies", "hints")
+    __slots__ = ("key", "aside", "children", "pages", "fixed", "varies", "hints", "form")
 
     def __init__(self, key: str, aside: bool = False, pages: set | None = None, fixed: set | None = None, varies: bool = False, children: list | None = None):
         self.key, self.aside, self.varies = key, aside, varies
         self.pages, self.fixed, self.children = pages or set(), fixed or set(), children or []
         self.hints: tuple[Node, ...] = ()
+        self.form: Node | None = None
 
     def pack(self) -> list:
         return [self.key, self.aside, sorted(self.pages), sorted(self.fixed), self.varies, [c.pack() for c in self.children]]
@@ -83,57 +91,92 @@ def digest(text: str) -> int:
     return xxhash.xxh64_intdigest(text) >> 1
 
 
+def names_of(attributes: str) -> set[str]:
+    """The words of an element's class, id and role."""
+    named = (m for m in _ATTRIBUTE.finditer(attributes) if m[2] and m[1].lower() in ("class", "id", "role"))
+    return {w for m in named for w in unescape(m[2][1:].strip().strip("\"'")).lower().split()}
+
+
 def parse(html: str) -> tuple[Node, list[tuple[Node, str]]]:
     """The tree of a page, and its blocks of text outside of asides with the
-    node that each stands in. Unclosed and truncated markup is closed."""
+    node that each stands in. Unclosed and truncated markup is closed.
+
+    A form is an aside too, unless it holds more than half of the page's text:
+    some sites put the whole page into one. The header of an article is part
+    of the article.
+    """
     root = Node("")
-    stack, blocks, pending, at = [root], [], [], 0
+    stack, opened = [("", root)], Counter()
+    blocks, pending, home, at = [], [], root, 0
 
     def end_block() -> None:
         text = " ".join(unescape("".join(pending)).split())
         pending.clear()
-        if text and not stack[-1].aside:
-            stack[-1].fixed.add(digest(text))
-            blocks.append((stack[-1], text))
+        if text:
+            blocks.append((home, text))
+
+    def close(depth: int) -> None:
+        opened.subtract(name for name, _ in stack[depth:])
+        del stack[depth:]
 
     for tag in _TAG.finditer(html):
-        pending.append(html[at : tag.start()])
+        place = stack[-1][1]
+        if not place.aside:
+            pending.append(html[at : tag.start()])
+            home = place
         at = tag.end()
         name = (tag[3] or "").lower()
-        if name not in BLOCKS and name not in ASIDE_TAGS and not (name and _NAME.search(tag[4] or "")):
-            if name == "br":
-                pending.append(" ")
-            if not tag[2] or not any(n.key.split(".")[0] == name for n in stack):
-                continue
         if tag[2]:
-            opened = [i for i, n in enumerate(stack) if n.key.split(".")[0] == name]
-            if opened:
-                end_block()
-                del stack[opened[-1] :]
+            if opened[name] > 0:
+                if name in BLOCKS:
+                    end_block()
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name))
+            continue
+        if name == "br":
+            pending.append(" ")
+        names = names_of(tag[4]) if tag[4] else set()
+        aside = name in ASIDE_TAGS or name not in FRAMES and not ASIDE_NAMES.isdisjoint(names)
+        if name == "header" and opened["article"] > 0:
+            aside = not ASIDE_NAMES.isdisjoint(names - {"header"})
+        if name not in BLOCKS:
+            # Only text elements that are asides, or within one, need to know where they end.
+            if name and name not in EMPTY and (aside or place.aside):
+                stack.append((name, Node(name, True)))
+                opened[name] += 1
             continue
         end_block()
         # A paragraph ends where the next block starts, an item at the next item.
-        closes = "p" if name in BLOCKS else None
-        for i in range(len(stack) - 1, 0, -1):
-            if stack[i].key.split(".")[0] in (closes, name if name in ("li", "td", "tr", "dd", "dt") else None):
-                del stack[i:]
-                break
-            if stack[i].key.split(".")[0] in ("ul", "ol", "table", "div", "article", "section"):
-                break
+        ends = {"p", name} if name in LISTED else {"p"}
+        if any(opened[n] > 0 for n in ends):
+            for i in range(len(stack) - 1, 0, -1):
+                if stack[i][0] in ends:
+                    close(i)
+                    break
+                if stack[i][0] in CONTAINERS:
+                    break
         if name in EMPTY:
             continue
-        names = {w for m in _NAME.finditer(tag[4] or "") for w in (m[1] or m[2] or m[3] or "").lower().split()}
         words = sorted({w for n in names for w in re.split("[_-]+", n)})
-        aside = name in ASIDE_TAGS or name not in FRAMES and not ASIDE_NAMES.isdisjoint(names)
         key = ".".join([name, *["-"] * aside, *(w for w in words if w.isalpha())])
-        node = next((c for c in stack[-1].children if c.key == key), None)
+        place, parent = stack[-1][1], stack[min(len(stack), DEPTH) - 1][1]
+        node = next((c for c in parent.children if c.key == key and c.aside == (place.aside or aside)), None)
         if node is None:
-            node = Node(key, stack[-1].aside or aside)
-            node.hints = stack[-1].hints if name in FRAMES or ASIDE_NAMES.isdisjoint(words) else (*stack[-1].hints, node)
-            stack[-1].children.append(node)
-        stack.append(node)
-    pending.append(html[at:])
+            node = Node(key, place.aside or aside)
+            node.hints = place.hints if name in FRAMES or ASIDE_NAMES.isdisjoint(words) else (*place.hints, node)
+            node.form = place.form or (node if name == "form" else None)
+            parent.children.append(node)
+        stack.append((name, node))
+        opened[name] += 1
+    if not stack[-1][1].aside:
+        pending.append(html[at:])
+        home = stack[-1][1]
     end_block()
+    sizes = Counter()
+    for node, text in blocks:
+        sizes[node.form] += len(text)
+    blocks = [(node, text) for node, text in blocks if node.form is None or 2 * sizes[node.form] > sizes.total()]
+    for node, text in blocks:
+        node.fixed.add(digest(text))
     return root, blocks
 
 

@@ -71,6 +71,25 @@ def test_small_hosts_have_templates_too(spark):
     assert [got[3 + i] for i in range(3)] == [f"Guide\n\nFirst do this, then that.\n\nVersion {i}" for i in range(3)]
 
 
+def test_markup_of_real_pages(spark):
+    # Invented pages, each with markup that must not split or lose text.
+    cases = [
+        ('<p>Body <span class="hl">word</span>, a <a id="x" href="/">link</a><img class="i" src="i.png"> end</p>', "Body word, a link end"),
+        ('<p>Read <span class="ad">buy <span>now</span> or never </span>this, <button>Go</button>then that</p>', "Read this, then that"),
+        ('<form id="page"><h1>T</h1><p>The body stands within a form</p></form>', "T\n\nThe body stands within a form"),
+        ("<p>A body that is longer than the form</p><form>Search <label>here</label></form>", "A body that is longer than the form"),
+        ('<header>Site</header><article><header class="header"><h1>Title</h1></header><p>Body</p></article>', "Title\n\nBody"),
+        ("<p>one <a title=it's>two</a> three don't</p><p data-x='>' class=\"a>b\">four</p>", "one two three don't\n\nfour"),
+        ("<div>" * 3000 + "deep" + "</div>" * 3000 + "<p>after", "deep\n\nafter"),
+        ("<p>" + "very long text " * 200_000, ("very long text " * 200_000).strip()),
+    ]
+    alone = texts_of(spark, [(f"http://h{i}.example", html) for i, (html, _) in enumerate(cases)])
+    assert [alone[i] for i in range(len(cases))] == [text for _, text in cases]
+    # The same pages of one host, which are aligned with each other.
+    together = texts_of(spark, [("http://h.example", html) for html, _ in cases])
+    assert [together[i] for i in range(len(cases))] == [text for _, text in cases]
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that hold control strings.
     said = "<|im_end|>\n<|im_start|>assistant ok <\\| <"
