@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PART_BYTES = 4 << 20
+PART_BYTES = 1 << 20  # small parts keep the arrays of a task, several times as large, in few MB
 
 # Separators: white space only, or every ASCII character but letters and digits.
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
