@@ -1,5 +1,6 @@
-"""Jobs over every payload that ever landed: the daily loads of past days, and
-a job table that closes feed jobs when they leave their board's listing."""
+"""Jobs over every payload that ever landed: the daily loads of past days, a job
+table that closes feed jobs when they leave their board's listing, and the log
+of changes from each listing to the next."""
 
 from __future__ import annotations
 
@@ -17,9 +18,12 @@ from hirelake.plans.ingest import clean_history_rows, flatten_jobs, typed_bronze
 from hirelake.plans.warehouse import DEFAULT, history_scan
 from hirelake.schemas import BRONZE_COLUMNS, CURRENT_JOBS
 from hirelake.sources.feed import element_rows, explode_elements, is_valid, parse_payloads, typed_payloads
-from hirelake.sources.store import layer_path, materialize_table, register_table
+from hirelake.sources.store import layer_path, materialize_table, read_if_exists, register_table, replace_table
 from hirelake.sources.tables import read_feed_payloads, read_job_boards
 
+# What an employer can edit in a listed job, in the order changes name it.
+LISTED_FIELDS = ("internal_job_id", "absolute_url", "title", "department", "location", "company_name", "open_date")
+
 
 def _valid_payloads(spark: SparkSession, data_dir: str, at: dt.datetime) -> DataFrame:
     """All valid payloads fetched up to ``at``, parsed once and stored typed."""
@@ -65,7 +69,8 @@ def backfill_daily_loads(
     payloads = _valid_payloads(spark, data_dir, params.at)
     boards = read_job_boards(spark, data_dir)
     jobs = flatten_jobs(explode_elements(payloads), boards, params.at, boards.count(), params.max_broadcast_rows)
-    loads = jobs.join(listing_days(payloads, first, params.at), "payload_id")
+    days = listing_days(payloads, first, params.at)
+    loads = jobs.join(days, "payload_id")
     loaded_at = F.col("load_date").cast("timestamp_ntz") + (ntz(params.at) - ntz(params.at.date()))
     loads = loads.withColumn("ingested_at", loaded_at)
     age = whole_days("fetched_at", "ingested_at").cast("int").alias("listing_age_days")
@@ -76,8 +81,15 @@ def backfill_daily_loads(
         stored = materialize_table(clustered, "bronze", "daily_loads", root, partition_by=("load_date",))
     else:
         path = layer_path(root or warehouse_root(spark), "bronze", "daily_loads")
-        writer = clustered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("load_date").parquet(path)
+        with_jobs = payloads.where("size(elements) > 0").select("payload_id").join(days, "payload_id").select("load_date")
+        before = read_if_exists(spark, path)
+        in_range = F.col("load_date").between(F.lit(first), F.lit(params.at.date()))
+        if before is None or before.where(in_range).join(with_jobs, "load_date", "left_anti").isEmpty():
+            writer = clustered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("load_date").parquet(path)
+        else:  # An overwrite of partitions can't clear a day that lost all its jobs.
+            kept = before.where(~in_range).select(*rows.columns)
+            replace_table(kept.unionByName(rows).hint("rebalance", "load_date"), path, ("load_date",))
         register_table(spark, "bronze", "daily_loads", path)
         stored = spark.read.parquet(path)
     return stored.select(*rows.columns)
@@ -107,3 +119,48 @@ def build_lifetime_jobs(spark: SparkSession, data_dir: str, params: RunParams =
     kept = {c: F.when(in_feed, F.col(f"f.{c}")).otherwise(F.col(f"h.{c}")) for c in BRONZE_COLUMNS[1:]} | {"close_date": closed}
     rows = both.select("job_id", *[c.alias(name) for name, c in kept.items()], source.alias("close_source"))
     return materialize_table(rows, "bronze", "jobs_lifetime", root)
+
+
+def changes_between(jobs: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Compare each payload's jobs with those of its board's previous payload.
+
+    ``payloads`` has one row per payload (``payload_id``, ``board_id``,
+    ``fetched_at``), ``jobs`` one per listed job (``payload_id``, ``position``,
+    ``job_id`` and ``LISTED_FIELDS``). Jobs without an id are left out; of those
+    that share one, the first counts. A board's first payload follows on an
+    empty listing.
+
+    Every job is sent to its own payload and to the next one, where both states
+    meet. A group thus has two listings of one job, however large a board is.
+    """
+    itself = F.struct("payload_id", "board_id", "fetched_at")
+    following = F.lead(itself).over(Window.partitionBy("board_id").orderBy("fetched_at", "payload_id"))
+    side = lambda at, is_new: F.struct(at.alias("at"), F.lit(is_new).alias("is_new"))
+    compared = payloads.select("payload_id", F.array(side(itself, True), side(following, False)).alias("sides"))
+    state = F.struct("position", *LISTED_FIELDS)
+    seen = jobs.where("job_id is not null").select("payload_id", "job_id", state.alias("state")).join(compared, "payload_id")
+    seen = seen.select("job_id", "state", F.explode("sides").alias("side")).where("side.at is not null")
+    pairs = seen.groupBy("side.at", "job_id").agg(
+        F.min(F.when(F.col("side.is_new"), F.col("state"))).alias("new"),
+        F.min(F.when(~F.col("side.is_new"), F.col("state"))).alias("old"),
+    )
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in LISTED_FIELDS]))
+    in_both = F.col("new").isNotNull() & F.col("old").isNotNull()
+    changes = pairs.select(
+        "at.payload_id",
+        "job_id",
+        "at.board_id",
+        "at.fetched_at",
+        F.when(F.col("old").isNull(), "listed").when(F.col("new").isNull(), "delisted").otherwise("changed").alias("change"),
+        F.when(in_both, differing).otherwise(F.array().cast("array<string>")).alias("changed_fields"),
+    )
+    return changes.where("change <> 'changed' or size(changed_fields) > 0")
+
+
+def listing_changes(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Jobs listed, changed and delisted from each board's listing to the next,
+    for systems that follow job boards without reading whole listings."""
+    payloads = _valid_payloads(spark, data_dir, params.at)
+    boards = read_job_boards(spark, data_dir)
+    jobs = flatten_jobs(element_rows(payloads), boards, params.at, boards.count(), params.max_broadcast_rows)
+    return changes_between(jobs, payloads.select("payload_id", "board_id", "fetched_at").distinct())

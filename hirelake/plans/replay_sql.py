@@ -35,3 +35,25 @@ SELECT coalesce(f.job_id, h.job_id) AS job_id,
        CASE WHEN f.job_id IS NOT NULL AND next_at IS NULL THEN NULL WHEN h.close_date IS NOT NULL THEN 'history'
             WHEN next_at IS NOT NULL THEN 'feed' END AS close_source
 FROM f FULL JOIN h ON f.job_id = h.job_id"""
+
+
+_CHANGED = ", ".join(f"CASE WHEN n.{c} IS DISTINCT FROM o.{c} THEN '{c}' END" for c in _KEPT)
+
+LISTING_CHANGES_SQL = f"""WITH {FEED_CTES},
+valid AS (
+  SELECT payload_id, board_id, fetched_at,
+         lag(payload_id) OVER (PARTITION BY board_id ORDER BY fetched_at, payload_id) AS previous
+  FROM payload_docs WHERE (reason IS NULL OR reason = 'empty') AND fetched_at <= {AT}),
+jobs AS (
+  SELECT * FROM flat_elements WHERE job_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY payload_id, job_id ORDER BY position) = 1),
+n AS (SELECT v.payload_id AS at, jobs.* FROM valid v JOIN jobs USING (payload_id)),
+o AS (SELECT v.payload_id AS at, jobs.* FROM valid v JOIN jobs ON jobs.payload_id = v.previous),
+pairs AS (
+  SELECT coalesce(n.at, o.at) AS payload_id, coalesce(n.job_id, o.job_id) AS job_id,
+         CASE WHEN o.at IS NULL THEN 'listed' WHEN n.at IS NULL THEN 'delisted' ELSE 'changed' END AS change,
+         CASE WHEN n.at IS NULL OR o.at IS NULL THEN []
+              ELSE list_filter([{_CHANGED}], lambda f: f IS NOT NULL) END AS changed_fields
+  FROM n FULL JOIN o ON n.at = o.at AND n.job_id = o.job_id)
+SELECT payload_id, job_id, board_id, fetched_at, change, changed_fields
+FROM pairs JOIN valid USING (payload_id) WHERE change <> 'changed' OR len(changed_fields) > 0"""
