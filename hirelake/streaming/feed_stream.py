@@ -49,11 +49,12 @@ QUARANTINE_COLUMNS = ("payload_id", "board_id", "fetched_at", "http_status", "re
 
 
 def payload_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed payload files under ``source_dir`` as a stream, in landing order."""
-    reader = spark.readStream.schema(FEED_PAYLOADS).option("pathGlobFilter", pattern)
+    """Landed payloads of ``source_dir`` as a stream, in landing order. What
+    matches ``pattern`` may be a file or a table folder holding part files."""
+    reader = spark.readStream.schema(FEED_PAYLOADS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{pattern}")
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -165,7 +166,8 @@ def streaming_feed_ingest(spark: SparkSession, data_dir: str, params: RunParams
 
     handler = FeedIngest(read_job_boards(spark, data_dir), f"{state}/feed_bronze", f"{state}/quarantine", params)
     run_available(payload_stream(spark, data_dir, "feed_payloads*.parquet"), handler, f"{state}/checkpoint")
-    return spark.read.schema(ingest_schema()).parquet(handler.table_path).select(*INGEST_COLUMNS)
+    table = read_if_exists(spark, handler.table_path, ingest_schema())
+    return spark.createDataFrame([], ingest_schema()) if table is None else table.select(*INGEST_COLUMNS)
 
 
 class ListingCounts:

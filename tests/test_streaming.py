@@ -1,11 +1,13 @@
 """Streaming jobs: final results against the whole table read at once, and
 resumption after stops with payloads landing in between."""
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 
+from hirelake.schemas import FEED_PAYLOADS
 from hirelake.streaming import feed_stream as FS
 from hirelake.streaming import feed_stream_sql as FSQ
 from tests.support import assert_same_rows, data_dir, duck, spark_rows, sql_rows
@@ -59,6 +61,34 @@ def test_resumes_after_stops(spark, name, job, sql):
     assert rerun == spark_rows(result)
 
 
+def _made_up_feed(spark, folder, fetches):
+    """Write a made-up board and one payload with one job per fetch time, the
+    payloads as a table folder of several part files."""
+    board = [(1, "acme", "Acme", "UTC", fetches[0])] if fetches else []
+    spark.createDataFrame(
+        board, "board_id long, board_token string, default_company string, time_zone string, created_at timestamp_ntz"
+    ).write.parquet(f"{folder}/job_boards.parquet")
+    if fetches:
+        payloads = [(i, 1, t, t, 200, '{"jobs":[{"id":%d}],"meta":{"total":1}}' % (10 + i)) for i, t in enumerate(fetches)]
+        spark.createDataFrame(payloads, FEED_PAYLOADS).repartition(2).write.parquet(f"{folder}/feed_payloads.parquet")
+
+
+def test_payloads_stored_as_a_table_folder_are_read(spark, tmp_path):
+    folder = str(tmp_path)
+    _made_up_feed(spark, folder, [dt.datetime(2025, 1, day) for day in (1, 2, 3)])
+    ingested = FS.streaming_feed_ingest(spark, folder).select("payload_id", "job_id").collect()
+    assert sorted(map(tuple, ingested)) == [(0, "10"), (1, "11"), (2, "12")]
+    assert sum(r["n_listings"] for r in FS.streaming_listing_counts(spark, folder).collect()) == 3
+    assert sorted(r["job_id"] for r in FS.streaming_upsert_listings(spark, folder).collect()) == ["10", "11", "12"]
+
+
+def test_ingest_without_payloads_is_empty(spark, tmp_path):
+    _made_up_feed(spark, str(tmp_path), [])
+    result = FS.streaming_feed_ingest(spark, str(tmp_path))
+    assert tuple(result.columns) == FS.INGEST_COLUMNS
+    assert result.collect() == []
+
+
 def test_hourly_fetches_counts_closed_hours(spark):
     out = FS.streaming_hourly_fetches_watermarked(spark, data_dir("sf0.01")).collect()
     expected = dict(
@@ -73,8 +103,6 @@ def test_hourly_fetches_counts_closed_hours(spark):
 
 
 def test_hourly_fetches_drop_late_landings(spark, tmp_path):
-    import datetime as dt
-
     # Made-up fetches: two in the first hour of day 1, then a fetch two days
     # later that moves the watermark past that hour.
     folder = str(tmp_path / "landing")
@@ -100,8 +128,6 @@ def test_hourly_fetches_drop_late_landings(spark, tmp_path):
 
 
 def test_batches_read_only_their_own_days(spark, tmp_path, capsys):
-    import datetime as dt
-
     batch = spark.createDataFrame([(1, dt.datetime(2025, 1, 2, 6)), (2, None)], "payload_id long, fetched_at timestamp_ntz")
     path = str(tmp_path / "sink")
     earlier = [(1, dt.date(2025, 1, 2)), (2, None), (3, dt.date(2025, 1, 1))]
