@@ -354,9 +354,7 @@ def streaming_hourly_fetches_watermarked(spark: SparkSession, data_dir: str, sta
         .start()
     )
     query.awaitTermination()
-    result = read_if_exists(spark, out)
-    if result is None:
-        return spark.createDataFrame([], "board_id long, hour_start timestamp_ntz, hour_end timestamp_ntz, n_fetches long")
-    return result
+    # The schema is given because there are no files until an hour has closed.
+    return spark.read.schema("board_id long, hour_start timestamp_ntz, hour_end timestamp_ntz, n_fetches long").parquet(out)
 
 

@@ -102,6 +102,21 @@ def test_hourly_fetches_counts_closed_hours(spark):
         assert r["n_fetches"] == expected[(r["board_id"], r["hour_start"])]
 
 
+def test_hourly_fetches_of_a_table_folder(spark, tmp_path):
+    folder, first = str(tmp_path), dt.datetime(2025, 1, 1)
+    _made_up_feed(spark, folder, [first, first + dt.timedelta(minutes=5), dt.datetime(2025, 1, 9)])
+    out = FS.streaming_hourly_fetches_watermarked(spark, folder).collect()
+    assert [(r["board_id"], r["hour_start"], r["n_fetches"]) for r in out] == [(1, first, 2)]
+
+
+@pytest.mark.parametrize("days", [[], [1, 2]], ids=["no payloads", "no hour closed"])
+def test_hourly_fetches_before_any_hour_has_closed(spark, tmp_path, days):
+    _made_up_feed(spark, str(tmp_path), [dt.datetime(2025, 1, day) for day in days])
+    out = FS.streaming_hourly_fetches_watermarked(spark, str(tmp_path))
+    assert out.columns == ["board_id", "hour_start", "hour_end", "n_fetches"]
+    assert out.collect() == []
+
+
 def test_hourly_fetches_drop_late_landings(spark, tmp_path):
     # Made-up fetches: two in the first hour of day 1, then a fetch two days
     # later that moves the watermark past that hour.
