@@ -7,6 +7,8 @@ replayed, and return them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from hirelake.operators.quality import test_results
 from hirelake.plans.ingest import clean_history_rows, merge_bronze, silver_jobs
 from hirelake.plans.star import build_star
 from hirelake.plans.warehouse import DEFAULT, _current_jobs, bronze_rows, build_warehouse, history_scan, star
-from hirelake.schemas import BRONZE, BRONZE_COLUMNS, HISTORY_FIELDS, SILVER, conform
+from hirelake.schemas import BRONZE, HISTORY_FIELDS, SILVER, conform
 from hirelake.sources.feed import is_valid, parse_payloads, payload_summary
 from hirelake.sources.store import layer_path, materialize_table
 from hirelake.sources.tables import read_feed_payloads, read_landed_jobs, read_table
@@ -74,31 +76,27 @@ def declared_results(spark: SparkSession, root: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
     """Nulls, distinct values and text lengths of every bronze column."""
-    bronze = conform(bronze_rows(spark, data_dir, params), BRONZE)
-    text = {f.name for f in BRONZE.fields if f.dataType.simpleString() == "string"}
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for c in BRONZE_COLUMNS:
-        aggs += [
-            F.count(F.when(F.col(c).isNull(), 1)).alias(f"{c}__null"),
-            F.count_distinct(c).alias(f"{c}__distinct"),
-            (F.min(F.length(c)) if c in text else F.lit(None).cast("int")).alias(f"{c}__min"),
-            (F.max(F.length(c)) if c in text else F.lit(None).cast("int")).alias(f"{c}__max"),
-        ]
-    wide = bronze.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col("__rows").alias("n_rows"),
-                F.col(f"{c}__null").alias("n_null"),
-                F.col(f"{c}__distinct").cast("long").alias("n_distinct"),
-                F.col(f"{c}__min").cast("int").alias("min_length"),
-                F.col(f"{c}__max").cast("int").alias("max_length"),
-            )
-            for c in BRONZE_COLUMNS
-        ]
-    )
-    return wide.select(F.inline(rows))
+    return profile_columns(staged(conform(bronze_rows(spark, data_dir, params), BRONZE), "profiled-bronze"))
+
+
+def profile_columns(df: DataFrame) -> DataFrame:
+    """One row per column of ``df``. Each column is read and grouped on its own:
+    one aggregate over all columns would hold a row as wide as the table for
+    every distinct value of each, in the memory of its tasks."""
+    profiles = [_column_profile(df, f.name, f.dataType.simpleString() == "string") for f in df.schema.fields]
+    return reduce(DataFrame.unionByName, profiles)
+
+
+def _column_profile(df: DataFrame, column: str, is_text: bool) -> DataFrame:
+    length = F.length(column) if is_text else F.lit(None).cast("int")
+    values = df.groupBy(column).agg(F.count(F.lit(1)).alias("__n"))
+    return values.agg(
+        F.coalesce(F.sum("__n"), F.lit(0)).alias("n_rows"),
+        F.coalesce(F.sum(F.when(F.col(column).isNull(), F.col("__n"))), F.lit(0)).alias("n_null"),
+        F.count(column).alias("n_distinct"),
+        F.min(length).alias("min_length"),
+        F.max(length).alias("max_length"),
+    ).select(F.lit(column).alias("column_name"), "*")
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:

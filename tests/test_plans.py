@@ -83,6 +83,18 @@ def test_scans_prune_columns_and_push_filters(spark):
     assert "PushedFilters: [IsNull(job_id)]" in not_null
 
 
+def test_column_profile_groups_one_column_at_a_time(spark):
+    """An Expand would copy each row, as wide as the table, once per column."""
+    assert "Expand" not in plan_text(audits.column_profile(spark, data_dir("sf0.001")))
+
+
+def test_column_profile_of_missing_and_repeated_values(spark):
+    rows = spark.createDataFrame([("é", 0.0, None), ("abc", -0.0, None), (None, 1.5, None), ("abc", None, None)], "a string, b double, c string")
+    expected = {("a", 4, 1, 2, 1, 3), ("b", 4, 1, 2, None, None), ("c", 4, 4, 0, None, None)}
+    assert {tuple(r) for r in audits.profile_columns(rows).collect()} == expected
+    assert {tuple(r)[1:4] for r in audits.profile_columns(rows.where("false")).collect()} == {(0, 0, 0)}
+
+
 def test_fact_lookups_do_not_shuffle_the_fact(spark):
     source = warehouse.star(spark, data_dir("sf0.001"))  # looks up all four dimensions
     text = plan_text(metrics.time_to_fill_by_department(spark, data_dir("sf0.001"), source=source))
